@@ -46,10 +46,13 @@ def ordered_scan(
     group (null for the first).  Row count and columns of ``df`` are kept.
     """
     group_by = list(group_by)
-    keys = group_by + list(order_by)
+    order_by = list(order_by) + ["_tie"]
+    keys = group_by + order_by
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id())
+    # The random tiebreaker lets range partitioning split even a group of identical rows.
+    ranged = df.withColumn("_tie", F.rand(7)).repartitionByRange(parts, *keys) \
+        .withColumn("_pid", F.spark_partition_id())
     ranged = materialize(ranged)
 
     local_w = Window.partitionBy(*group_by, "_pid").orderBy(*order_by)
