@@ -350,5 +350,12 @@ def append_orders_in_two_batches_job(spark: SparkSession, data_dir: str, split_d
     return spark.read.parquet(target).select("id_pedido", "nuevo_id")
 
 
+APPEND_ROWS_SQL = """
+SELECT id_pedido, row_number() OVER (ORDER BY CASE WHEN fecha_pedido < DATE '2020-01-01' THEN 0 ELSE 1 END,
+                                     fecha_pedido, id_pedido) AS nuevo_id
+FROM pedido
+"""
+
+
 def declared_types() -> dict[str, T.StructType]:
     return {s.name: s.schema() for s in retail.TABLES}
