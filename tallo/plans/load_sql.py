@@ -74,3 +74,11 @@ LOAD_PAGO_SQL = rejected_rows_sql("pago")
 LOAD_DATABASE_SQL = _with(list(retail.TABLE_NAMES)) + "\nUNION ALL\n".join(
     f"SELECT '{n}' AS tabla, count(*) FILTER (WHERE len(_errs) = 0) AS aceptadas, "
     f"count(*) FILTER (WHERE len(_errs) > 0) AS rechazadas FROM {n}_v" for n in retail.TABLE_NAMES)
+
+
+def accepted_rows_sql(table: str) -> str:
+    spec = retail.BY_NAME[table]
+    return _with(_ancestors(table)) + f"SELECT {', '.join(spec.column_names)} FROM {table}_v WHERE len(_errs) = 0"
+
+
+LOADED_ORDER_LINES_SQL = accepted_rows_sql("detalle_pedido")

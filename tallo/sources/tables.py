@@ -16,3 +16,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is, one file as a glob matching only it.
+
+    The file stream source treats a plain path as the partition base folder,
+    which must be a directory; a glob lifts that restriction.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder (or file) as a stream, with the schema taken from the data at rest."""
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(spark, path))
