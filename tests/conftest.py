@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -15,6 +16,15 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def data_dirs() -> list[str]:
+    """The smallest scale plus the copy with nulls, repeated rows and repeated keys."""
+    dirs = [os.path.join(data_root(), "sf0.001")]
+    odd = os.path.join(data_root(), "odd")
+    if os.path.isdir(odd):
+        dirs.append(odd)
+    return dirs
+
+
 @pytest.fixture(scope="session")
 def spark():
     from tallo.session import build_session
@@ -26,7 +36,6 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.driver.memory": "4g",
         },
     )
     if not session.sparkContext.getCheckpointDir():
@@ -35,17 +44,6 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def sf_small() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf_odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if False else _odd_dir()
-
-
-def _odd_dir() -> str:
-    root = data_root().rstrip("/")
-    candidate = os.path.join(root, "odd")
-    return candidate
+@pytest.fixture
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="tallo-case-")
