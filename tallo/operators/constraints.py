@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fit_to_length, stored_length
+from ..session import materialize
 from .scan import ordered_scan
 
 ERRORS = "_errors"
 
 # Parent key sets up to this many rows are broadcast to the reference check.
-BROADCAST_KEYS = 20_000_000
+BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -88,20 +89,29 @@ def check_primary_key(df: DataFrame, key: list[str] | str, order_by: list[str] |
 
     The first row by ``order_by`` (all other columns by default) keeps the
     key; identical copies are interchangeable.  Rows with a null key are left
-    to the not-null rule.  Skew-safe: a key held by a huge number of rows is
-    spread over many tasks (see :func:`ordered_scan`).
+    to the not-null rule.  Keys are counted first (an aggregation with
+    map-side combining); only rows of repeated keys go through the ordered
+    scan, which spreads even a key held by a huge number of rows over many
+    tasks (see :func:`ordered_scan`).
     """
     keys = [key] if isinstance(key, str) else list(key)
     df = with_errors(df)
     order_by = order_by or [c for c in df.columns if c not in keys and c != ERRORS]
     sortable = [c for c in order_by if not str(df.schema[c].dataType).startswith("Array")]
-    scanned = ordered_scan(df, sortable, keys)
     code = code or "pk:" + ",".join(keys)
-    key_present = F.lit(True)
-    for k in keys:
-        key_present = key_present & F.col(k).isNotNull()
-    repeated = (F.col("_n") > 1) & key_present
-    return add_errors(scanned, [(repeated, code)]).drop("_n")
+    repeated_keys = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kc")).where(F.col("_kc") > 1)
+                                .select(*keys, F.lit(True).alias("_rep")))
+    n_repeated = repeated_keys.count()
+    if n_repeated == 0:
+        return df
+    if n_repeated <= BROADCAST_KEYS:
+        repeated_keys = F.broadcast(repeated_keys)
+    tagged = df.join(repeated_keys, keys, "left")
+    singles = tagged.where(F.col("_rep").isNull()).drop("_rep")
+    repeats = tagged.where(F.col("_rep").isNotNull()).drop("_rep")
+    scanned = ordered_scan(repeats, sortable, keys)
+    flagged = add_errors(scanned, [(F.col("_n") > 1, code)]).drop("_n")
+    return singles.unionByName(flagged)
 
 
 def key_set(parent: DataFrame, parent_key: str, alias: str, rows: int | None = None) -> DataFrame:

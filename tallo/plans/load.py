@@ -32,7 +32,7 @@ from ..operators.constraints import (
     reasons,
 )
 from ..operators.hierarchy import accept_chains
-from ..session import delete_path, new_work_dir, read_text_file, work_root, write_text_file
+from ..session import delete_path, materialize, new_work_dir, read_text_file, work_root, write_text_file
 from ..sources.tables import read_table
 from ..spec import TableSpec, dependency_order
 
@@ -265,7 +265,8 @@ def load_one_table(spark: SparkSession, data_dir: str, table: str, database: str
     """Load one table (checking it against its accepted parents) and return its rejected rows."""
     sources = _sources(spark, data_dir, _ancestors(table))
     load_tables(spark, sources, database, publish=[table], reset=False)
-    return quarantine_rows(spark, database, table)
+    # A checkpointed copy stays readable even if the database is reset afterwards.
+    return materialize(quarantine_rows(spark, database, table))
 
 
 def load_oficina_job(spark: SparkSession, data_dir: str) -> DataFrame:
