@@ -157,3 +157,11 @@ def apply_defaults(df: DataFrame, spec) -> DataFrame:
         else:
             cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
     return df.select(*cols)
+
+
+def check_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Named row rules: a rule's name is added to ``_errors`` where its condition is true.
+
+    A condition that is null (a comparison with a missing value) passes.
+    """
+    return add_errors(df, [(cond, name) for name, cond in rules.items()])

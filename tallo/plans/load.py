@@ -174,9 +174,13 @@ def _publish(spark: SparkSession, database: str, spec: TableSpec, staging: str)
     _ensure_quarantine(spark, database)
     bad = staged.where(F.size(ERRORS) > 0).select(
         F.col(spec.key).cast("long").alias("id"), reasons().alias("reasons"),
-        F.to_json(F.struct(*spec.column_names)).alias("fila"), F.lit(spec.name).alias("tabla"))
-    bad.write.option("partitionOverwriteMode", "dynamic").insertInto(f"{_quote(database)}.{QUARANTINE}",
-                                                                     overwrite=True)
+        F.to_json(F.struct(*spec.column_names)).alias("fila"))
+    view = f"_tallo_quarantine_{spec.name}"
+    bad.createOrReplaceTempView(view)
+    # Replaces this table's partition of the quarantine only.
+    spark.sql(f"INSERT OVERWRITE TABLE {_quote(database)}.{QUARANTINE} PARTITION (tabla = '{spec.name}') "
+              f"SELECT id, reasons, fila FROM {view}")
+    spark.catalog.dropTempView(view)
 
 
 def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: str = "vivero",
@@ -360,3 +364,16 @@ FROM pedido
 
 def declared_types() -> dict[str, T.StructType]:
     return {s.name: s.schema() for s in retail.TABLES}
+
+
+def quarantine_summary(spark: SparkSession, database: str = "vivero") -> DataFrame:
+    """Rejected rows per table and rule code in a loaded database: tabla, regla, filas."""
+    q = spark.table(f"{_quote(database)}.{QUARANTINE}")
+    codes = q.select("tabla", F.explode(F.split("reasons", ",")).alias("regla"))
+    return codes.groupBy("tabla", "regla").agg(F.count(F.lit(1)).alias("filas"))
+
+
+def quarantine_summary_job(spark: SparkSession, data_dir: str, database: str = "vivero") -> DataFrame:
+    """Fully reload the tables, then count the rejected rows per table and rule code."""
+    load_database_job(spark, data_dir, database)
+    return materialize(quarantine_summary(spark, database))

@@ -82,3 +82,7 @@ def accepted_rows_sql(table: str) -> str:
 
 
 LOADED_ORDER_LINES_SQL = accepted_rows_sql("detalle_pedido")
+
+QUARANTINE_SUMMARY_SQL = _with(list(retail.TABLE_NAMES)) + "SELECT tabla, regla, count(*) AS filas FROM (\n" + \
+    "\nUNION ALL\n".join(f"SELECT '{n}' AS tabla, unnest(list_distinct(_errs)) AS regla FROM {n}_v"
+                         for n in retail.TABLE_NAMES) + "\n) GROUP BY 1, 2"

@@ -18,7 +18,7 @@ from ..functions.sizes import size_bounds
 from ..functions.status import canonical, status_is
 from ..functions.text import clean_text as clean_expr
 from ..functions.text import has_mojibake, repair_double_utf8, stored_length
-from ..operators.constraints import apply_defaults, length_violations
+from ..operators.constraints import ERRORS, apply_defaults, check_rules, length_violations
 from ..operators.hierarchy import accept_chains
 from ..operators.scan import assign_identity, ordered_scan
 from ..operators.standardize import standardize_values
@@ -141,16 +141,15 @@ def order_rule_breaks(pedido: DataFrame) -> DataFrame:
 
     A rule fails only when its condition is true; comparisons with null pass.
     """
-    rules = [
-        (F.col("fecha_esperada") < F.col("fecha_pedido"), "due_before_placed"),
-        (F.col("fecha_entrega") < F.col("fecha_pedido"), "delivered_before_placed"),
-        (status_is("estado", "entregado") & F.col("fecha_entrega").isNull(), "delivered_without_date"),
-        (status_is("estado", "pendiente") & F.col("fecha_entrega").isNotNull(), "pending_with_date"),
-        (status_is("estado", "rechazado") & F.col("fecha_entrega").isNotNull(), "rejected_with_date"),
-    ]
-    flags = F.array_compact(F.array(*[F.when(c, F.lit(name)) for c, name in rules]))
-    out = pedido.select("id_pedido", F.array_sort(flags).alias("_f"))
-    return out.where(F.size("_f") > 0).select("id_pedido", F.array_join("_f", ",").alias("reglas"))
+    rules = {
+        "due_before_placed": F.col("fecha_esperada") < F.col("fecha_pedido"),
+        "delivered_before_placed": F.col("fecha_entrega") < F.col("fecha_pedido"),
+        "delivered_without_date": status_is("estado", "entregado") & F.col("fecha_entrega").isNull(),
+        "pending_with_date": status_is("estado", "pendiente") & F.col("fecha_entrega").isNotNull(),
+        "rejected_with_date": status_is("estado", "rechazado") & F.col("fecha_entrega").isNotNull(),
+    }
+    checked = check_rules(pedido.select("id_pedido", "fecha_pedido", "fecha_esperada", "fecha_entrega", "estado"), rules)
+    return checked.where(F.size(ERRORS) > 0).select("id_pedido", F.array_join(F.array_sort(ERRORS), ",").alias("reglas"))
 
 
 CHECK_RULES_SQL = """

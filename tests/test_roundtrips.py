@@ -54,8 +54,10 @@ def test_load_is_repeatable_and_resumes(spark, small):
     q1 = sorted(tuple(r) for r in spark.table("rt_db.cuarentena").select("tabla", "id", "reasons").collect())
     q2 = sorted(tuple(r) for r in spark.table("rt_db2.cuarentena").select("tabla", "id", "reasons").collect())
     assert q1 == q2
+    per_table = {r.tabla: r["count"] for r in spark.table("rt_db.cuarentena").groupBy("tabla").count().collect()}
     for name, (acc, rej) in {r[0]: (r[1], r[2]) for r in first}.items():
         assert acc + rej == small[name].count()
+        assert per_table.get(name, 0) == rej
 
 
 def test_fail_mode_writes_nothing(spark, small):
