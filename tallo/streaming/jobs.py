@@ -4,9 +4,9 @@
   written by the exactly-once file sink).
 * ``dedup_payment_stream``: payments stored once per id; the ids seen so far
   are the query's state, so a copy arriving any time later is dropped.
-* ``monthly_revenue_stream``: lines de-duplicated by id in state, then each
-  micro-batch adds its lines and its newly seen orders to per-batch deltas;
-  the result table is rebuilt from the small delta table after every batch.
+* ``monthly_revenue_stream``: two queries over the same lines, one keeping
+  line ids and one keeping order ids in state, write per-batch deltas of
+  amounts and new orders; the result is rebuilt from the small delta table.
 * ``order_line_load_stream``: lines checked against loaded orders and
   products and appended once per id; rejected lines go to a quarantine.
 
@@ -17,6 +17,8 @@ rows instead of adding them twice.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,41 +93,58 @@ def monthly_revenue_stream(spark: SparkSession, source: str, pedido: DataFrame,
     """Keep ``work/result`` (anio, mes, pedidos, importe) current as order lines arrive.
 
     A line counts once per id when its order exists and is not rejected; the
-    month is that of the order.  Late lines for old months still count.
+    month is that of the order.  Late lines for old months still count.  Two
+    queries read the stream, each with its own state: one drops repeated
+    line ids and adds amounts, the other drops repeated orders and adds order
+    counts.  Each writes its micro-batch delta to its own ``batch=<id>``
+    folder, so state never has to be re-read from earlier output, and the
+    small delta table is summed into the result after every batch.  Returns
+    both queries.
     """
     orders = pedido.where(not_rejected("estado")).select(
         "id_pedido", F.year("fecha_pedido").cast("int").alias("anio"), F.month("fecha_pedido").cast("int").alias("mes"))
-    lines = read_stream(spark, source, max_files_per_trigger) \
-        .select("id_detalle_pedido", "id_pedido", "cantidad", "precio_unidad").dropDuplicates(["id_detalle_pedido"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.join(orders, "id_pedido").select("id_pedido", "anio", "mes", line_amount().alias("importe"))
-        per_order = counted.groupBy("id_pedido", "anio", "mes").agg(F.sum("importe").alias("importe"))
-        before = _earlier(spark, f"{work}/orders", batch_id)
-        if before is not None:
-            fresh = per_order.join(before.select("id_pedido").distinct(), "id_pedido", "left_anti").select("id_pedido")
-            per_order = per_order.join(fresh.withColumn("_new", F.lit(1)), "id_pedido", "left")
-        else:
-            per_order = per_order.withColumn("_new", F.lit(1))
-        _write_batch(per_order.select("id_pedido"), f"{work}/orders", batch_id)
-        delta = per_order.groupBy("anio", "mes").agg(
-            F.sum(F.coalesce("_new", F.lit(0))).cast("long").alias("pedidos"), F.sum("importe").alias("importe"))
-        _write_batch(delta, f"{work}/deltas", batch_id)
-        deltas = spark.read.parquet(f"{work}/deltas").where(F.col("batch") <= batch_id)
-        result = deltas.groupBy("anio", "mes").agg(F.sum("pedidos").cast("long").alias("pedidos"),
-                                                   F.sum("importe").cast(SUM_TYPE).alias("importe"))
-        result.write.mode("overwrite").parquet(f"{work}/result")
 
-    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    lock = threading.Lock()
+
+    def publish(delta: DataFrame, folder: str, batch_id: int) -> None:
+        # Both queries write deltas and rebuild the result; the lock keeps them from overlapping.
+        with lock:
+            _write_batch(delta, folder, batch_id)
+            parts = [spark.read.parquet(p) for p in (f"{work}/amounts", f"{work}/orders") if path_exists(spark, p)]
+            deltas = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            result = deltas.groupBy("anio", "mes").agg(F.sum("pedidos").cast("long").alias("pedidos"),
+                                                       F.sum("importe").cast(SUM_TYPE).alias("importe"))
+            result.where((F.col("pedidos") > 0) | (F.col("importe") != 0)).write.mode("overwrite") \
+                .parquet(f"{work}/result")
+
+    def amounts(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.join(orders, "id_pedido").groupBy("anio", "mes").agg(
+            F.lit(0).cast("long").alias("pedidos"), F.sum(line_amount()).cast(SUM_TYPE).alias("importe"))
+        publish(delta, f"{work}/amounts", batch_id)
+
+    def new_orders(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy("anio", "mes").agg(F.count(F.lit(1)).alias("pedidos"),
+                                                 F.lit(0).cast(SUM_TYPE).alias("importe"))
+        publish(delta, f"{work}/orders", batch_id)
+
+    stream = read_stream(spark, source, max_files_per_trigger)
+    lines = stream.select("id_detalle_pedido", "id_pedido", "cantidad", "precio_unidad") \
+        .dropDuplicates(["id_detalle_pedido"])
+    first_lines = stream.select("id_pedido").join(orders, "id_pedido").dropDuplicates(["id_pedido"])
+    queries = []
+    for df, fn, name in ((lines, amounts, "amounts"), (first_lines, new_orders, "orders")):
+        writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", f"{work}/checkpoint-{name}")
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start())
+    return queries
 
 
 def stream_revenue_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "tallo-stream-revenue")
-    _run(monthly_revenue_stream(spark, table_path(data_dir, "detalle_pedido"), read_table(spark, data_dir, "pedido"),
-                                work))
+    for q in monthly_revenue_stream(spark, table_path(data_dir, "detalle_pedido"), read_table(spark, data_dir, "pedido"),
+                                    work):
+        _run(q)
     return spark.read.parquet(f"{work}/result")
 
 
