@@ -7,12 +7,13 @@
 * ``monthly_revenue_stream``: two queries over the same lines, one keeping
   line ids and one keeping order ids in state, write per-batch deltas of
   amounts and new orders; the result is rebuilt from the small delta table.
-* ``order_line_load_stream``: lines checked against loaded orders and
-  products and appended once per id; rejected lines go to a quarantine.
+* ``order_line_load_stream``: the first delivery of each line id (kept in
+  state) is checked against loaded orders and products and appended; a
+  second query counts deliveries per id for the repeated-key quarantine.
 
-``foreachBatch`` writes go to a ``batch=<id>`` folder in overwrite mode and
-read state only from earlier batches, so a replayed batch rewrites the same
-rows instead of adding them twice.
+``foreachBatch`` writes go to a ``batch=<id>`` folder in overwrite mode, so
+a replayed batch rewrites the same rows instead of adding them twice; what a
+job must remember between batches lives in the queries' own state.
 """
 
 from __future__ import annotations
@@ -36,13 +37,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` under a batch-partitioned folder."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") < batch_id)
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -155,49 +149,64 @@ def order_line_load_stream(spark: SparkSession, source: str, orders: DataFrame,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Append each arriving order line once when its order and product are loaded.
 
-    ``orders`` and ``products`` are the accepted (loaded) tables.  The first
-    delivery of an id is checked against them; every later copy of the id is
-    rejected as 'pk:id_detalle_pedido', exactly as the batch load does.
-    Accepted lines go to ``work/lines``, rejected ones with their reasons to
-    ``work/quarantine``.
+    ``orders`` and ``products`` are the accepted (loaded) tables.  One query
+    keeps the line ids seen so far in its state: the first delivery of an id
+    is appended to ``work/lines`` when its order and product exist, and
+    otherwise goes to ``work/rejected`` with its reasons.  A second query
+    counts deliveries per id in its state and records the running count in
+    ``work/deliveries``; every delivery after the first is a repeated key
+    (see :func:`line_quarantine`).  Returns both queries.
     """
-    spec = retail.DETALLE_PEDIDO
-    cols = spec.column_names
+    cols = retail.DETALLE_PEDIDO.column_names
     order_keys = orders.select("id_pedido").distinct().withColumn("_o", F.lit(True))
     product_keys = products.select("id_producto").distinct().withColumn("_p", F.lit(True))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        variants = batch.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        first = variants.groupBy("id_detalle_pedido").agg(F.min(F.struct(*cols[1:])).alias("_first"))
-        variants = variants.join(first, "id_detalle_pedido")
-        seen_before = _earlier(spark, f"{work}/seen", batch_id)
-        if seen_before is not None:
-            variants = variants.join(seen_before.select("id_detalle_pedido").distinct().withColumn("_seen", F.lit(True)),
-                                     "id_detalle_pedido", "left")
-        else:
-            variants = variants.withColumn("_seen", F.lit(None).cast("boolean"))
-        is_first = (F.struct(*cols[1:]) == F.col("_first")) & F.col("_seen").isNull()
-        checked = variants.join(order_keys, "id_pedido", "left").join(product_keys, "id_producto", "left")
-        fk = F.array_compact(F.array(
+    def first_deliveries(batch: DataFrame, batch_id: int) -> None:
+        checked = batch.join(order_keys, "id_pedido", "left").join(product_keys, "id_producto", "left")
+        errors = F.array_compact(F.array(
             F.when(F.col("id_pedido").isNotNull() & F.col("_o").isNull(), F.lit("fk:id_pedido")),
             F.when(F.col("id_producto").isNotNull() & F.col("_p").isNull(), F.lit("fk:id_producto"))))
-        # One row per delivered copy: the first copy of a new id is checked; all others repeat the key.
-        copies = checked.select(*cols, fk.alias("_fk"), is_first.alias("_is_first"),
-                                F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-        errors = F.when(F.col("_is_first") & (F.col("_copy") == 1), F.col("_fk")).otherwise(
-            F.concat(F.col("_fk"), F.array(F.lit("pk:id_detalle_pedido"))))
-        rows = copies.select(*cols, errors.alias("_errors"))
+        rows = checked.select(*cols, errors.alias("_errors"))
         _write_batch(rows.where(F.size("_errors") == 0).select(*cols), f"{work}/lines", batch_id)
-        _write_batch(rows.where(F.size("_errors") > 0).select(
-            "id_detalle_pedido", F.array_join(F.array_sort("_errors"), ",").alias("reasons")),
-            f"{work}/quarantine", batch_id)
-        _write_batch(batch.select("id_detalle_pedido").distinct(), f"{work}/seen", batch_id)
+        _write_batch(rows.where(F.size("_errors") > 0).select(*cols, "_errors"), f"{work}/rejected", batch_id)
 
-    lines = read_stream(spark, source, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def delivery_counts(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{work}/deliveries", batch_id)
+
+    lines = read_stream(spark, source, max_files_per_trigger).select(*cols)
+    firsts = lines.dropDuplicates(["id_detalle_pedido"])
+    counts = lines.groupBy("id_detalle_pedido").agg(F.count(F.lit(1)).alias("entregas"))
+    queries = []
+    for df, fn, name, mode in ((firsts, first_deliveries, "firsts", "append"),
+                               (counts, delivery_counts, "deliveries", "update")):
+        writer = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation",
+                                                                          f"{work}/checkpoint-{name}")
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start())
+    return queries
+
+
+def line_quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """Rejected deliveries so far: id_detalle_pedido and reasons, one row per delivery.
+
+    The first delivery of an id carries its reference failures; each later
+    delivery carries 'pk:id_detalle_pedido' as well.  Built from the latest
+    delivery count per id, so it is exact whenever the queries have caught up.
+    """
+    cols = ["id_detalle_pedido", "_errors"]
+    rejected = spark.read.parquet(f"{work}/rejected").select(*cols) if path_exists(spark, f"{work}/rejected") \
+        else spark.createDataFrame([], "id_detalle_pedido bigint, _errors array<string>")
+    firsts = rejected.select("id_detalle_pedido", F.array_join(F.array_sort("_errors"), ",").alias("reasons"))
+    if not path_exists(spark, f"{work}/deliveries"):
+        return firsts
+    totals = spark.read.parquet(f"{work}/deliveries").groupBy("id_detalle_pedido").agg(F.max("entregas").alias("_n"))
+    repeats = totals.where(F.col("_n") > 1).join(rejected, "id_detalle_pedido", "left")
+    repeat_errors = F.array_sort(F.concat(F.coalesce("_errors", F.array().cast("array<string>")),
+                                          F.array(F.lit("pk:id_detalle_pedido"))))
+    copies = repeats.select("id_detalle_pedido", F.array_join(repeat_errors, ",").alias("reasons"),
+                            F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")
+    return firsts.unionByName(copies)
 
 
 def incremental_load_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +217,9 @@ def incremental_load_order_lines_job(spark: SparkSession, data_dir: str) -> Data
     load_tables(spark, {n: read_table(spark, data_dir, n) for n in names}, database,
                 publish=["pedido", "producto"], reset=False)
     work = new_work_dir(spark, "tallo-stream-lines")
-    _run(order_line_load_stream(spark, table_path(data_dir, "detalle_pedido"),
-                                spark.table(f"{database}.pedido"), spark.table(f"{database}.producto"), work))
+    for q in order_line_load_stream(spark, table_path(data_dir, "detalle_pedido"),
+                                    spark.table(f"{database}.pedido"), spark.table(f"{database}.producto"), work):
+        _run(q)
     if not path_exists(spark, f"{work}/lines"):
         return spark.createDataFrame([], retail.DETALLE_PEDIDO.schema())
     return spark.read.parquet(f"{work}/lines").select(*retail.DETALLE_PEDIDO.column_names)
