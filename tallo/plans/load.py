@@ -44,6 +44,10 @@ class LoadStopped(RuntimeError):
     """Raised when a load is asked to stop after publishing a given table."""
 
 
+# Staging folders created by this process; only these are removed when a load finishes.
+_CREATED_STAGING: set[str] = set()
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -206,6 +210,7 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     state = json.loads(read_text_file(spark, state_path) or "{}")
     if state.get("fingerprint") != fingerprint or state.get("status") == "done":
         staging = new_work_dir(spark, "tallo-load-staging")
+        _CREATED_STAGING.add(staging)
         counts = stage_tables(spark, sources, chosen, staging)
         state = {"fingerprint": fingerprint, "staging": staging, "status": "staged", "published": [],
                  "counts": {k: list(v) for k, v in counts.items()}}
@@ -237,7 +242,9 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
 def _finish(spark: SparkSession, state: dict, state_path: str) -> None:
     state["status"] = "done"
     write_text_file(spark, state_path, json.dumps(state))
-    delete_path(spark, state["staging"])
+    if state["staging"] in _CREATED_STAGING:
+        delete_path(spark, state["staging"])
+        _CREATED_STAGING.discard(state["staging"])
 
 
 def quarantine_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
