@@ -32,6 +32,20 @@ def repoint(child: DataFrame, column: str, mapping: DataFrame, key: str, canonic
     return j.withColumn(column, F.coalesce(F.col("_to"), F.col(column))).drop("_from", "_to").select(*child.columns)
 
 
+def merge_duplicates(df: DataFrame, key: str, match_on: list[str],
+                     children: dict[str, tuple[DataFrame, str]]) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Keep the lowest key of each group of matching rows and re-point children to it.
+
+    Returns the key map (key, id_canonico), the surviving rows and every child
+    (given as name -> (DataFrame, referencing column)) with its references
+    rewritten; unknown references are left unchanged and no child row is lost.
+    """
+    mapping = canonical_keys(df, key, match_on)
+    survivors = df.join(mapping.where(F.col(key) == F.col("id_canonico")).select(key), key, "left_semi")
+    rewritten = {name: repoint(child, column, mapping, key) for name, (child, column) in children.items()}
+    return mapping, survivors, rewritten
+
+
 def connected_components(memberships: DataFrame, item: str, key: str, max_rounds: int = 10_000) -> DataFrame:
     """Label every item with the lowest item sharing a key with it, transitively.
 

@@ -43,3 +43,17 @@ def order_amounts(detalle: DataFrame) -> DataFrame:
         F.sum("cantidad").cast("long").alias("unidades"),
         F.sum("importe").alias("importe"),
     )
+
+
+def sales_summary(lines: DataFrame, by: list, order: str = "id_pedido", quantity: str = "cantidad",
+                  amount: str = "importe") -> DataFrame:
+    """Orders, units and revenue per group of ``by`` columns or expressions.
+
+    Lines are first summed per (group, order), then counted per group, so the
+    distinct order count needs no distinct aggregate over the whole table.
+    """
+    per_order = lines.groupBy(*by, order).agg(F.sum(quantity).alias("_u"), F.sum(amount).alias("_a"))
+    keys = [c for c in per_order.columns if c not in (order, "_u", "_a")]
+    return per_order.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("pedidos"), F.sum("_u").cast("long").alias("unidades"),
+        F.sum("_a").cast("decimal(38,2)").alias("importe"))
