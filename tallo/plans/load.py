@@ -15,7 +15,7 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,10 +162,14 @@ def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], specs: list
             parents[fk.column] = key_set(parent_rows, fk.parent_key, fk.column, parent_count)
         checked = validate_table(sources[spec.name], spec, parents)
         path = f"{staging}/{spec.name}"
-        checked.write.mode("overwrite").parquet(path)
+        # The counts are gathered while the rows are written, without another pass.
+        tally = Observation(f"tally_{spec.name}")
+        ok = F.size(ERRORS) == 0
+        checked.observe(tally, F.count(F.when(ok, 1)).alias("accepted"),
+                        F.count(F.when(~ok, 1)).alias("rejected")).write.mode("overwrite").parquet(path)
         staged = spark.read.parquet(path)
-        tally = {r["ok"]: r["count"] for r in staged.groupBy((F.size(ERRORS) == 0).alias("ok")).count().collect()}
-        counts[spec.name] = (int(tally.get(True, 0)), int(tally.get(False, 0)))
+        metrics = tally.get
+        counts[spec.name] = (int(metrics["accepted"]), int(metrics["rejected"]))
         accepted_keys[spec.name] = (staged.where(F.size(ERRORS) == 0), counts[spec.name][0])
     return counts
 
