@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallo import retail
@@ -24,7 +25,11 @@ def test_length_counts_characters_and_cuts_trailing_spaces(spark):
     assert out[5] == (" ab", [])
 
 
-def test_primary_key_keeps_exactly_one_of_identical_copies(spark):
+@pytest.mark.parametrize("small_repeats", [0, 1_000_000], ids=["scan", "window"])
+def test_primary_key_keeps_exactly_one_of_identical_copies(spark, monkeypatch, small_repeats):
+    from tallo.operators import constraints
+
+    monkeypatch.setattr(constraints, "SMALL_REPEATS", small_repeats)
     rows = [(7, "x")] * 5 + [(8, "y"), (9, "z"), (9, "a")]
     df = spark.createDataFrame(rows, "id long, v string")
     checked = split(check_primary_key(df, "id"))
