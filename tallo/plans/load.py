@@ -32,7 +32,8 @@ from ..operators.constraints import (
     reasons,
 )
 from ..operators.hierarchy import accept_chains
-from ..session import delete_path, materialize, new_work_dir, read_text_file, work_root, write_text_file
+from ..operators.scan import assign_identity
+from ..session import delete_path, materialize, new_work_dir, path_exists, read_text_file, work_root, write_text_file
 from ..sources.tables import read_table
 from ..spec import TableSpec, dependency_order
 
@@ -342,9 +343,6 @@ def append_rows(spark: SparkSession, batch: DataFrame, target: str, identity: st
     Returns the highest identity issued.  Rows are numbered densely in
     ``order_by`` order; nothing is validated or dropped.
     """
-    from ..operators.scan import assign_identity
-    from ..session import path_exists
-
     start = 0
     if path_exists(spark, target):
         top = spark.read.parquet(target).agg(F.max(identity)).first()[0]

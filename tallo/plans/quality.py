@@ -17,7 +17,7 @@ from .. import retail
 from ..functions.sizes import size_bounds
 from ..functions.status import canonical, status_is
 from ..functions.text import clean_text as clean_expr
-from ..functions.text import has_mojibake, repair_double_utf8, stored_length
+from ..functions.text import has_mojibake, repair_double_utf8
 from ..operators.constraints import ERRORS, apply_defaults, check_rules, length_violations
 from ..operators.hierarchy import accept_chains
 from ..operators.scan import assign_identity, ordered_scan

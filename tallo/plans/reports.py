@@ -19,7 +19,8 @@ from ..functions.money import SUM_TYPE, as_money
 from ..functions.status import canonical, status_is
 from ..functions.text import name_key
 from ..operators.scan import ordered_scan
-from ..operators.topk import top_k_per_group
+from ..operators.standardize import standardize_values
+from ..operators.topk import top_k, top_k_per_group
 from ..retail import ORDER_STATUSES, PAYMENT_METHODS
 from ..sources.tables import read_table
 from .sales import billed_lines, live_orders, order_amounts, unique_lines
@@ -363,7 +364,6 @@ def top_products_by_revenue(detalle: DataFrame, pedido: DataFrame, k: int = 20)
     per_product = per_order.groupBy("id_producto").agg(
         F.sum("importe").cast(SUM_TYPE).alias("importe"), F.sum("unidades").cast("long").alias("unidades"),
         F.count(F.lit(1)).alias("pedidos"))
-    from ..operators.topk import top_k
     ranked = top_k(per_product, [F.col("importe").desc(), F.col("id_producto").asc()], k)
     return ranked.select("rango", "id_producto", "importe", "unidades", "pedidos")
 
@@ -383,7 +383,6 @@ def top_products_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame
 def top_customers_per_country(cliente: DataFrame, alias_pais: DataFrame, pedido: DataFrame, detalle: DataFrame,
                               k: int = 5) -> DataFrame:
     """Within each standardized country, the ``k`` customers billed the most."""
-    from ..operators.standardize import standardize_values
     countries = standardize_values(cliente.select("id_cliente", "pais"), "pais", alias_pais)
     billed = _billed_per_customer(pedido, detalle)
     j = billed.join(countries.select("id_cliente", "pais"), "id_cliente").select(
