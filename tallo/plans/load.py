@@ -102,19 +102,27 @@ def create_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE DATABASE {_quote(database)} LOCATION '{_database_location(spark, database)}'")
 
 
-def create_table(spark: SparkSession, database: str, spec: TableSpec) -> None:
-    """Declare an empty Parquet table with the spec's columns; rules stay in the spec."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{_quote(spec.name)} ({_ddl(spec)}) USING parquet")
+def create_table(spark: SparkSession, database: str, spec: TableSpec, buckets: int | None = None) -> None:
+    """Declare an empty Parquet table with the spec's columns; rules stay in the spec.
+
+    With ``buckets``, a table whose spec names a ``bucket_by`` column is
+    bucketed by it, so tables bucketed alike join without a shuffle.
+    """
+    layout = ""
+    if buckets and spec.bucket_by:
+        layout = f" CLUSTERED BY ({_quote(spec.bucket_by)}) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{_quote(spec.name)} ({_ddl(spec)}) USING parquet"
+              + layout)
 
 
 def reset_database(spark: SparkSession, database: str = "vivero",
-                   specs: tuple[TableSpec, ...] = retail.TABLES) -> None:
+                   specs: tuple[TableSpec, ...] = retail.TABLES, buckets: int | None = None) -> None:
     """Drop the database with all its tables, recreate it, make it current, declare the tables."""
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(database)} CASCADE")
     create_database(spark, database)
     spark.catalog.setCurrentDatabase(database)
     for spec in specs:
-        create_table(spark, database, spec)
+        create_table(spark, database, spec, buckets)
 
 
 def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
@@ -135,8 +143,9 @@ def _ensure_quarantine(spark: SparkSession, database: str) -> None:
 # ---------------------------------------------------------------- staging and publishing
 
 
-def _fingerprint(sources: dict[str, DataFrame], names: list[str], database: str, on_error: str) -> str:
-    parts = [database, on_error, ",".join(names)]
+def _fingerprint(sources: dict[str, DataFrame], names: list[str], database: str, on_error: str,
+                 buckets: int | None = None) -> str:
+    parts = [database, on_error, ",".join(names), str(buckets)]
     for n in sorted(sources):
         df = sources[n]
         parts.append(n + ":" + df.schema.json() + ":" + ",".join(sorted(df.inputFiles())))
@@ -175,11 +184,15 @@ def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], specs: list
     return counts
 
 
-def _publish(spark: SparkSession, database: str, spec: TableSpec, staging: str) -> None:
+def _publish(spark: SparkSession, database: str, spec: TableSpec, staging: str, buckets: int | None = None) -> None:
     staged = spark.read.parquet(f"{staging}/{spec.name}")
     target = f"{_quote(database)}.{_quote(spec.name)}"
-    create_table(spark, database, spec)
-    staged.where(F.size(ERRORS) == 0).select(*spec.column_names).write.insertInto(target, overwrite=True)
+    create_table(spark, database, spec, buckets)
+    valid = staged.where(F.size(ERRORS) == 0).select(*spec.column_names)
+    if buckets and spec.bucket_by:
+        # One file per bucket instead of one per task and bucket.
+        valid = valid.repartition(int(buckets), spec.bucket_by)
+    valid.write.insertInto(target, overwrite=True)
     _ensure_quarantine(spark, database)
     bad = staged.where(F.size(ERRORS) > 0).select(
         F.col(spec.key).cast("long").alias("id"), reasons().alias("reasons"),
@@ -194,7 +207,8 @@ def _publish(spark: SparkSession, database: str, spec: TableSpec, staging: str)
 
 def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: str = "vivero",
                 on_error: str = "quarantine", publish: list[str] | None = None, reset: bool = True,
-                specs: tuple[TableSpec, ...] = retail.TABLES, stop_after: str | None = None) -> DataFrame:
+                specs: tuple[TableSpec, ...] = retail.TABLES, stop_after: str | None = None,
+                buckets: int | None = None) -> DataFrame:
     """Validate, then publish tables; the report has tabla, aceptadas, rechazadas.
 
     ``sources`` holds a DataFrame per table to check (parents of published
@@ -204,6 +218,8 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     previous run with the same inputs stopped part-way, the load resumes: the
     staged checks are reused and already published tables are not written
     again.  ``stop_after`` stops the run after publishing that table.
+    ``buckets`` stores the tables whose spec names a ``bucket_by`` column
+    (orders and order lines, by order) in that many buckets.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -211,7 +227,7 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     names = [s.name for s in dependency_order(chosen)]
     publish = names if publish is None else [n for n in names if n in publish]
     state_path = _state_path(spark, database, names)
-    fingerprint = _fingerprint(sources, names, database, on_error)
+    fingerprint = _fingerprint(sources, names, database, on_error, buckets)
     state = json.loads(read_text_file(spark, state_path) or "{}")
     if state.get("fingerprint") != fingerprint or state.get("status") == "done":
         staging = new_work_dir(spark, "tallo-load-staging")
@@ -229,13 +245,13 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     by_name = {s.name: s for s in chosen}
     if not state["published"]:
         if reset:
-            reset_database(spark, database, specs)
+            reset_database(spark, database, specs, buckets)
         else:
             create_database(spark, database)
     for name in publish:
         if name in state["published"]:
             continue
-        _publish(spark, database, by_name[name], state["staging"])
+        _publish(spark, database, by_name[name], state["staging"], buckets)
         state["published"].append(name)
         write_text_file(spark, state_path, json.dumps(state))
         if stop_after == name:
@@ -318,9 +334,15 @@ def load_pago_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_database_job(spark: SparkSession, data_dir: str, database: str = "vivero",
-                      on_error: str = "quarantine") -> DataFrame:
-    """Fully reload the eight tables, parents first; one report row per table."""
-    return load_tables(spark, _sources(spark, data_dir, retail.TABLE_NAMES), database, on_error)
+                      on_error: str = "quarantine", buckets: int | None = None) -> DataFrame:
+    """Fully reload the eight tables, parents first; one report row per table.
+
+    Orders and order lines are stored bucketed by order (as many buckets as
+    the session's shuffle partitions unless ``buckets`` says otherwise), so
+    joins between them over the loaded database need no shuffle.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return load_tables(spark, _sources(spark, data_dir, retail.TABLE_NAMES), database, on_error, buckets=buckets)
 
 
 def restart_load_after_stop_job(spark: SparkSession, data_dir: str, database: str = "vivero",

@@ -99,6 +99,7 @@ PEDIDO = TableSpec(
         C("id_cliente", LONG, nullable=False),
     ),
     (ForeignKey("id_cliente", "cliente", "id_cliente"),),
+    bucket_by="id_pedido",
 )
 
 PRODUCTO = TableSpec(
@@ -129,6 +130,7 @@ DETALLE_PEDIDO = TableSpec(
         C("numero_linea", SHORT, nullable=False),
     ),
     (ForeignKey("id_pedido", "pedido", "id_pedido"), ForeignKey("id_producto", "producto", "id_producto")),
+    bucket_by="id_pedido",
 )
 
 PAGO = TableSpec(

@@ -44,6 +44,8 @@ class TableSpec:
     name: str
     columns: tuple[ColumnSpec, ...]
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
+    # Column the stored table is bucketed by when a load asks for buckets (tables joined on it co-locate).
+    bucket_by: str | None = None
 
     @property
     def key(self) -> str:

@@ -78,3 +78,16 @@ def test_rejection_cascades_to_grandchildren(spark):
     assert report == {"oficina": (1, 1), "empleado": (1, 2)}
     reasons = {r.id: r.reasons for r in spark.table("cascade_db.cuarentena").where("tabla = 'empleado'").collect()}
     assert reasons == {2: "fk:id_oficina", 3: "fk:id_jefe"}
+
+
+def test_bucketed_load_joins_orders_and_lines_without_shuffle(spark, small):
+    load_tables(spark, small, "bucket_db", buckets=4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("bucket_db.detalle_pedido").join(spark.table("bucket_db.pedido"), "id_pedido")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == spark.table("bucket_db.detalle_pedido").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
