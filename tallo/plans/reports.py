@@ -631,3 +631,71 @@ GROUP BY 1, 2
 
 def office_headcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return office_headcount(*[read_table(spark, data_dir, n) for n in ("oficina", "empleado", "cliente")])
+
+
+# ---------------------------------------------------------------- delivery and cash flow
+
+
+def on_time_delivery_by_office_year(pedido: DataFrame, cliente: DataFrame, empleado: DataFrame) -> DataFrame:
+    """Delivered orders and the share delivered by their due date, per office of the customer's representative.
+
+    Delivered means status entregado (trimmed, any case) with a delivery date;
+    the office is null when the customer has no known representative.
+    """
+    delivered = pedido.where(status_is("estado", "entregado") & F.col("fecha_entrega").isNotNull()).select(
+        "id_cliente", _year("fecha_pedido").alias("anio"),
+        (F.col("fecha_entrega") <= F.col("fecha_esperada")).cast("int").alias("_on_time"))
+    reps = cliente.select("id_cliente", "id_empleado_rep_ventas").dropDuplicates(["id_cliente"])
+    offices = empleado.select(F.col("id_empleado").alias("id_empleado_rep_ventas"), "id_oficina") \
+        .dropDuplicates(["id_empleado_rep_ventas"])
+    j = delivered.join(reps, "id_cliente", "left").join(offices, "id_empleado_rep_ventas", "left")
+    out = j.groupBy("id_oficina", "anio").agg(F.count(F.lit(1)).alias("entregados"),
+                                              F.sum("_on_time").cast("long").alias("a_tiempo"))
+    return out.withColumn("tasa", F.col("a_tiempo") / F.col("entregados"))
+
+
+ON_TIME_DELIVERY_BY_OFFICE_YEAR_SQL = """
+SELECT e.id_oficina, CAST(year(p.fecha_pedido) AS INT) AS anio, count(*) AS entregados,
+       CAST(sum(CASE WHEN p.fecha_entrega <= p.fecha_esperada THEN 1 ELSE 0 END) AS BIGINT) AS a_tiempo,
+       sum(CASE WHEN p.fecha_entrega <= p.fecha_esperada THEN 1 ELSE 0 END) / count(*) AS tasa
+FROM pedido p LEFT JOIN cliente c ON p.id_cliente = c.id_cliente
+LEFT JOIN empleado e ON e.id_empleado = c.id_empleado_rep_ventas
+WHERE lower(trim(p.estado)) = 'entregado' AND p.fecha_entrega IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def on_time_delivery_by_office_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_time_delivery_by_office_year(*[read_table(spark, data_dir, n) for n in ("pedido", "cliente", "empleado")])
+
+
+def monthly_cash_flow(pedido: DataFrame, detalle: DataFrame, pago: DataFrame) -> DataFrame:
+    """Per calendar month: amount billed on non-rejected orders placed, amount paid, and their difference.
+
+    Billing is dated by the order, payment by the payment; each side is
+    aggregated on its own before the two monthly series are joined.
+    """
+    billed = billed_lines(detalle, pedido, "fecha_pedido").groupBy(
+        _year("fecha_pedido").alias("anio"), _month("fecha_pedido").alias("mes")).agg(F.sum("importe").alias("_f"))
+    paid = pago.select("id_pago", "fecha_pago", "total").dropDuplicates(["id_pago"]).groupBy(
+        _year("fecha_pago").alias("anio"), _month("fecha_pago").alias("mes")).agg(F.sum("total").alias("_p"))
+    j = billed.join(paid, ["anio", "mes"], "full")
+    fact, pag = as_money("_f"), as_money("_p")
+    return j.select("anio", "mes", fact.alias("facturado"), pag.alias("cobrado"),
+                    (fact - pag).cast(SUM_TYPE).alias("diferencia"))
+
+
+MONTHLY_CASH_FLOW_SQL = _BILLED_LINES_SQL + """,
+f AS (SELECT CAST(year(fecha_pedido) AS INT) AS anio, CAST(month(fecha_pedido) AS INT) AS mes, sum(importe) AS v
+      FROM b GROUP BY 1, 2),
+g AS (SELECT CAST(year(fecha_pago) AS INT) AS anio, CAST(month(fecha_pago) AS INT) AS mes, sum(total) AS v
+      FROM (SELECT DISTINCT * FROM pago) GROUP BY 1, 2)
+SELECT coalesce(f.anio, g.anio) AS anio, coalesce(f.mes, g.mes) AS mes,
+       CAST(coalesce(f.v, 0) AS DECIMAL(38,2)) AS facturado, CAST(coalesce(g.v, 0) AS DECIMAL(38,2)) AS cobrado,
+       CAST(coalesce(f.v, 0) - coalesce(g.v, 0) AS DECIMAL(38,2)) AS diferencia
+FROM f FULL JOIN g ON f.anio = g.anio AND f.mes = g.mes
+"""
+
+
+def monthly_cash_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_cash_flow(*[read_table(spark, data_dir, n) for n in ("pedido", "detalle_pedido", "pago")])
