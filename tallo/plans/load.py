@@ -26,8 +26,8 @@ from ..operators.constraints import (
     check_foreign_key,
     check_length,
     check_not_null,
+    apply_defaults,
     check_primary_key,
-    coerce_to_schema,
     key_set,
     reasons,
 )
@@ -55,11 +55,12 @@ _CREATED_STAGING: set[str] = set()
 def validate_table(df: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
     """The table's declared columns plus ``_errors``: every rule each row breaks.
 
-    ``parent_keys`` maps each foreign-key column to the accepted keys of its
-    parent (see :func:`key_set`).  A self reference is checked last: the
+    Columns the source omits take their declared defaults and present ones
+    are cast to the declared types.  ``parent_keys`` maps each foreign-key
+    column to the accepted keys of its parent (see :func:`key_set`).  A self reference is checked last: the
     parent must be null, the row itself, or an accepted row with a smaller key.
     """
-    out = coerce_to_schema(df, spec.schema())
+    out = apply_defaults(df, spec)
     out = check_not_null(out, spec.required)
     out = check_length(out, spec.limits)
     out = check_primary_key(out, spec.key)

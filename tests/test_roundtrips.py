@@ -91,3 +91,14 @@ def test_bucketed_load_joins_orders_and_lines_without_shuffle(spark, small):
         assert joined.count() == spark.table("bucket_db.detalle_pedido").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_load_fills_omitted_optional_columns(spark):
+    # invented categories from a source that has no description or image columns
+    partial = spark.createDataFrame([(1, "Semillas"), (2, "Macetas")], "id_categoria long, desc_categoria string")
+    report = {r.tabla: (r.aceptadas, r.rechazadas)
+              for r in load_tables(spark, {"categoria_producto": partial}, "defaults_db").collect()}
+    assert report == {"categoria_producto": (2, 0)}
+    stored = spark.table("defaults_db.categoria_producto").orderBy("id_categoria").collect()
+    assert [(r.id_categoria, r.desc_categoria, r.descripcion_texto, r.imagen) for r in stored] == [
+        (1, "Semillas", None, None), (2, "Macetas", None, None)]
