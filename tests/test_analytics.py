@@ -113,3 +113,65 @@ def test_clusters_match_union_find(spark):
     got = {r.id_cliente: (r.id_grupo, r.tamano) for r in customer_duplicate_clusters(df).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 5: (1, 4), 6: (6, 2), 7: (6, 2)}
     assert re is not None and F is not None
+
+
+def _repair(s):
+    """Plain-Python single-pass repair of double-encoded UTF-8, the rule the Spark expression follows."""
+    high = {}
+    for b in range(0x80, 0xC0):
+        try:
+            high[bytes([b]).decode("cp1252")] = b
+        except UnicodeDecodeError:
+            high[chr(b)] = b
+    out, i = [], 0
+    while i < len(s):
+        if s[i] == "Ã" and i + 1 < len(s) and s[i + 1] in high:
+            out.append(chr(0x40 + high[s[i + 1]]))
+            i += 2
+        elif s[i] == "Â" and i + 1 < len(s) and 0xA0 <= ord(s[i + 1]) <= 0xBF:
+            out.append(s[i + 1])
+            i += 2
+        else:
+            out.append(s[i])
+            i += 1
+    return "".join(out)
+
+
+def _union_find_clusters(rows):
+    parent = {r["id_cliente"]: r["id_cliente"] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def name(r):
+        key = re.sub(r"[ \t\r\n]+", " ", _repair(r["nombre_cliente"] or "")).strip(" ").lower()
+        return key or None
+
+    by_key = defaultdict(list)
+    for r in rows:
+        n = name(r)
+        if n is not None and r["ciudad"] is not None:
+            by_key[("n", n, r["ciudad"])].append(r["id_cliente"])
+        digits = re.sub("[^0-9]", "", r["telefono"] or "")
+        if len(digits) >= 9:
+            by_key[("p", digits)].append(r["id_cliente"])
+    for ids in by_key.values():
+        for other in ids[1:]:
+            parent[find(other)] = find(ids[0])
+    groups = defaultdict(list)
+    for k in parent:
+        groups[find(k)].append(k)
+    return {k: (min(m), len(m)) for m in groups.values() if len(m) > 1 for k in m}
+
+
+def test_clusters_on_the_tables_match_union_find(spark):
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root(), folder)
+        if not os.path.isdir(d):
+            continue
+        df = read_table(spark, d, "cliente")
+        got = {r.id_cliente: (r.id_grupo, r.tamano) for r in customer_duplicate_clusters(df).collect()}
+        assert got == _union_find_clusters([r.asDict() for r in df.collect()])
