@@ -10,7 +10,6 @@ from decimal import Decimal
 
 from conftest import data_root
 from oracle import duck_rows
-from pyspark.sql import functions as F
 
 from tallo.plans.analytics import (
     approx_distinct_customers_per_product_job,
@@ -112,7 +111,6 @@ def test_clusters_match_union_find(spark):
     df = spark.createDataFrame(rows, "id_cliente long, nombre_cliente string, ciudad string, telefono string")
     got = {r.id_cliente: (r.id_grupo, r.tamano) for r in customer_duplicate_clusters(df).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 5: (1, 4), 6: (6, 2), 7: (6, 2)}
-    assert re is not None and F is not None
 
 
 def _repair(s):

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,4 +137,3 @@ def test_spec_types_match_the_tables(spark):
         assert spec.key == spec.columns[0].name
     assert retail.PEDIDO.column("fecha_pedido").dtype.simpleString() == "date"
     assert retail.PAGO.column("total").dtype.simpleString() == "decimal(15,2)"
-    assert dt.date(2020, 1, 1) and Decimal("1.00")
