@@ -39,12 +39,17 @@ def _month(c: str) -> F.Column:
 # ---------------------------------------------------------------- revenue
 
 
-def revenue_by_category_month(detalle: DataFrame, pedido: DataFrame, producto: DataFrame) -> DataFrame:
-    """Orders, units and revenue per product category and month of ordering (any status)."""
+def revenue_by_category_month(detalle: DataFrame, pedido: DataFrame, producto: DataFrame,
+                              lines_clustered: bool = False) -> DataFrame:
+    """Orders, units and revenue per product category and month of ordering (any status).
+
+    ``lines_clustered`` marks order lines that already come clustered by
+    order, such as the bucketed tables of a loaded database.
+    """
     orders = pedido.select("id_pedido", _year("fecha_pedido").alias("order_year"),
                            _month("fecha_pedido").alias("order_month"))
     products = producto.select("id_producto", F.col("categoria").alias("category"))
-    lines = unique_lines(detalle).join(orders, "id_pedido").join(products, "id_producto")
+    lines = unique_lines(detalle, lines_clustered).join(orders, "id_pedido").join(products, "id_producto")
     per_order = lines.groupBy("category", "order_year", "order_month", "id_pedido").agg(
         F.sum("cantidad").alias("units"), F.sum("importe").alias("revenue"))
     return per_order.groupBy("category", "order_year", "order_month").agg(
@@ -68,6 +73,12 @@ def revenue_by_category_month_job(spark: SparkSession, data_dir: str) -> DataFra
     return revenue_by_category_month(read_table(spark, data_dir, "detalle_pedido"), read_table(spark, data_dir, "pedido"), read_table(spark, data_dir, "producto"))
 
 
+def revenue_by_category_month_from_database(spark: SparkSession, database: str = "vivero") -> DataFrame:
+    """The flagship report over a loaded database, whose order lines are bucketed by order."""
+    t = {n: spark.table(f"`{database}`.`{n}`") for n in ("detalle_pedido", "pedido", "producto")}
+    return revenue_by_category_month(t["detalle_pedido"], t["pedido"], t["producto"], lines_clustered=True)
+
+
 def order_totals(pedido: DataFrame, detalle: DataFrame) -> DataFrame:
     """Lines, units and amount of every order header; zeros for orders without lines."""
     amounts = order_amounts(detalle)

@@ -11,19 +11,19 @@ from ..functions.status import not_rejected
 LINE_COLUMNS = ["id_detalle_pedido", "id_pedido", "id_producto", "cantidad", "precio_unidad"]
 
 
-def unique_lines(detalle: DataFrame) -> DataFrame:
+def unique_lines(detalle: DataFrame, clustered: bool = False) -> DataFrame:
     """Order lines counted once per id_detalle_pedido, with their amount.
 
     Re-delivered lines are identical copies.  The lines are hash-partitioned
     by order first, so the de-duplication and the join to the order headers
-    that usually follows share one shuffle.
+    that usually follows share one shuffle.  ``clustered`` says the lines
+    already come clustered by order (a table bucketed by id_pedido), and then
+    no shuffle is added at all.
     """
-    return (
-        detalle.select(*LINE_COLUMNS)
-        .repartition("id_pedido")
-        .dropDuplicates(["id_pedido", "id_detalle_pedido"])
-        .withColumn("importe", line_amount())
-    )
+    lines = detalle.select(*LINE_COLUMNS)
+    if not clustered:
+        lines = lines.repartition("id_pedido")
+    return lines.dropDuplicates(["id_pedido", "id_detalle_pedido"]).withColumn("importe", line_amount())
 
 
 def live_orders(pedido: DataFrame, *columns: str) -> DataFrame:

@@ -102,3 +102,21 @@ def test_load_fills_omitted_optional_columns(spark):
     stored = spark.table("defaults_db.categoria_producto").orderBy("id_categoria").collect()
     assert [(r.id_categoria, r.desc_categoria, r.descripcion_texto, r.imagen) for r in stored] == [
         (1, "Semillas", None, None), (2, "Macetas", None, None)]
+
+
+def test_report_over_bucketed_database_does_not_reshuffle_lines(spark, small):
+    from tallo.plans.reports import revenue_by_category_month, revenue_by_category_month_from_database
+
+    load_tables(spark, small, "bucket_report_db", buckets=4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = revenue_by_category_month_from_database(spark, "bucket_report_db")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(id_pedido" not in plan
+        t = {n: spark.table(f"bucket_report_db.{n}") for n in ("detalle_pedido", "pedido", "producto")}
+        expected = sorted(tuple(r) for r in revenue_by_category_month(t["detalle_pedido"], t["pedido"],
+                                                                      t["producto"]).collect())
+        assert sorted(tuple(r) for r in df.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
