@@ -228,6 +228,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col("doc").alias(id_column), "n_shingles", F.coalesce("label", "doc").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of each group; rows with a null id all stay."""
+    groups = near_duplicates(docs, id_column, text_column)
+    rest = groups.where(F.col("component_id") != F.col(id_column)).select(F.col(id_column).alias("_id")).distinct()
+    return docs.join(rest, F.col(id_column) == F.col("_id"), "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

@@ -15,8 +15,17 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def byte_set(characters: str) -> np.ndarray:
+    """A table that is true for the bytes of some ASCII characters."""
+    table = np.zeros(256, bool)
+    table[list(characters.encode())] = True
+    return table
+
+
+SPACES = byte_set(" \t\n\v\f\r")
+LINE_BREAK = byte_set("\n")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240601)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -88,8 +97,9 @@ class Words:
     first: np.ndarray
 
 
-def find_words(texts: Texts) -> Words:
-    inside = ~_SPACE[texts.data]
+def find_words(texts: Texts, separators: np.ndarray = SPACES) -> Words:
+    """The runs of bytes between ``separators``; with LINE_BREAK these are the lines that are not empty."""
+    inside = ~separators[texts.data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -133,3 +143,26 @@ def hash_windows(hashes: np.ndarray, words: Words, size: int) -> tuple[np.ndarra
         word = hashes[np.minimum(at + k, n - 1)]
         total += np.where(left[at] > k, word, np.uint64(0)) if k else word
     return mix(total), at
+
+
+def repeated(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For hashes in order of appearance: whether each occurs again in its text, and whether it occurred before."""
+    order = np.lexsort((keys, text))
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = (keys[order][1:] == keys[order][:-1]) & (text[order][1:] == text[order][:-1])
+    many, before = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    many[order], before[order] = same[1:] | same[:-1], same[:-1]
+    return many, before
+
+
+def per_text(flags: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """Sum of some values for each of ``n`` texts."""
+    return np.bincount(text, weights=flags, minlength=n)
+
+
+def byte_counts(texts: Texts, table: np.ndarray) -> np.ndarray:
+    """How many bytes of each text are in a byte set."""
+    out, full = np.zeros(len(texts), np.int64), np.flatnonzero(texts.ends > texts.starts)
+    if len(full):
+        out[full] = np.add.reduceat(table[texts.data], texts.starts[full], dtype=np.int64)
+    return out
