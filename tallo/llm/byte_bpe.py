@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ _CHUNK = pa.struct([("at", pa.int64()), ("until", pa.int64()), ("chunk", pa.stri
 
 
 class Vocabulary(dict):
-    """Maps a piece of text to its token ids and remembers pieces seen; made from the content of a rank file."""
+    """Token ids of pieces of text, remembered as bytes of 32-bit numbers; made from the content of a rank file."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -36,14 +35,17 @@ class Vocabulary(dict):
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={})
         self.bytes_of = {rank: token for token, rank in tokens.items()}
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= PIECES_REMEMBERED:
             self.clear()
-        ids = self[piece] = self.encoding.encode_ordinary(piece)
+        ids = self[piece] = np.array(self.encoding.encode_ordinary(piece), np.int32).tobytes()
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.split.findall(text or ""))), np.int32)
+        return self.ids(self.split.findall(text or ""))
+
+    def ids(self, pieces: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
 _loaded: dict[bytes, Vocabulary] = {}  # one for each rank file, shared by the tasks of a Python worker
@@ -96,7 +98,7 @@ def _encode_chunks(ranks: bytes, overlap: int) -> Callable[[pa.Array], pa.Array]
             ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))) + offset
             starts = np.concatenate([[offset], ends])
             first, last = np.searchsorted(starts, [at, until])
-            ids = list(chain.from_iterable(map(vocabulary.__getitem__, pieces[first:last])))
+            ids = vocabulary.ids(pieces[first:last])
             edge = last >= len(starts) - 1 and until < offset + len(text)  # the last piece may go on after the chunk
             rows.append({"start": int(starts[min(first, len(ends))]), "stop": -1 if edge else int(starts[last]), "ids": ids})
         return pa.array(rows, out)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .byte_bpe import decoded, encode
+from .fertility_rules import judge_fertility
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,3 +27,8 @@ def token_ids_job(spark: SparkSession, data_dir: str, folder: str | None = None)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                          F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def fertility_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Judge every document by plain counts and by how a public tokeniser splits it."""
+    return judge_fertility(read_table(spark, data_dir, "documents"), tokenizer_file(PIECES_FILE, folder))
