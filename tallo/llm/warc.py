@@ -63,11 +63,11 @@ def parse_record(data: bytes) -> dict | None:
 
 
 def _unpack(member: bytes) -> bytes | None:
-    """The content of a complete gzip member; None if these bytes are not one."""
+    """The WARC record in a gzip member; None if these bytes are not a complete one."""
     try:
         unpacker = zlib.decompressobj(31)
         data = unpacker.decompress(member)
-        return data if unpacker.eof else None
+        return data if unpacker.eof and data.startswith(b"WARC/") else None
     except zlib.error:
         return None
 
@@ -118,15 +118,11 @@ def _read_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 candidate = MAGIC + value
             order += 1
-            if (data := _unpack(candidate)) is not None and (not data or data.startswith(b"WARC/")):
-                if start:
-                    parts.append(rest(start))
-                    order += 1
-                start = b""
-            else:
-                candidate = start + candidate
-                data = _unpack(candidate)
-                start = b"" if data is not None else candidate
+            data = _unpack(start + candidate)
+            if data is None and start and (data := _unpack(candidate)) is not None:
+                parts.append(rest(start))  # the end of a record that began in the range before
+                order += 1
+            start = b"" if data is not None else start + candidate
             if data and (record := parse_record(data)):
                 records.append(record)
         yield _found(records, parts)
@@ -144,14 +140,15 @@ def _found(records: list[dict], parts: list[dict]) -> pa.RecordBatch:
 
 
 def _join_parts(rows: pa.Table) -> pa.Table:
-    """Put the parts of one file that lie next to each other together until they unpack."""
+    """Put the parts of one file that lie next to each other together until they unpack; empty members are skipped."""
     records, data = [], b""
     for row in sorted(rows.to_pylist(), key=lambda r: (r["block"], r["part"])):
-        data += row["data"]
-        if (whole := _unpack(data)) is not None:
-            records += [r] if (r := parse_record(whole)) else []
-            data = b""
-    if data:
+        for before in (data, data.replace(_EMPTY_MEMBER, b"", 1)):
+            if (whole := _unpack(before + row["data"])) is not None:
+                break
+        data = b"" if whole is not None else data + row["data"]
+        records += [r] if whole and (r := parse_record(whole)) else []
+    if data.replace(_EMPTY_MEMBER, b""):
         raise ValueError("an archive holds a damaged record")
     return pa.Table.from_batches([_found(records, [])]).drop_columns(["rest"])
 
