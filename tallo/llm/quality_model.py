@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +78,17 @@ class QualityModel:
         return np.clip(0.99 * np.interp(raw, self.raw_points, self.calibrated) + 0.01 * np.clip(raw, 0, 1), 0, 1)
 
 
+def rising_curve(steps: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Isotonic fit of (value, sum of labels, count): neighbours that fall are pooled until the means only rise."""
+    blocks: list[list[float]] = []  # first value, last value, sum, count
+    for value, total, n in sorted(steps):
+        blocks.append([value, value, total, n])
+        while len(blocks) > 1 and blocks[-2][2] * blocks[-1][3] >= blocks[-1][2] * blocks[-2][3]:
+            _, last, total, n = blocks.pop()
+            blocks[-1][1:] = [last, blocks[-1][2] + total, blocks[-1][3] + n]
+    return np.array([b[k] for b in blocks for k in (0, 1)]), np.repeat([b[2] / b[3] for b in blocks], 2)
+
+
 def _summed(rows: DataFrame, width: int, sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up ``sums(statistics, labels)`` over all rows, with one array of fixed size from each of few partitions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +143,9 @@ def fit_quality_model(examples: DataFrame, waves: int = 300, width: float = 4.0,
     gram = total[:m * m].reshape(m, m)
     model.weights = np.linalg.solve(gram + np.eye(m) * ridge * max(gram[-1, -1], 1), total[m * m:])
     raw = F.arrow_udf(lambda x: pa.array(model.raw(np.array(x.to_pylist()))), "double")
-    steps = held.select(F.round(raw("x"), 3).alias("raw"), "y").groupBy("raw").agg(
-        F.avg("y").alias("label"), F.count("*").cast("double").alias("weight"))
-    if steps.isEmpty():
-        model.raw_points, model.calibrated = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-    else:
-        curve = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight").fit(steps)
-        model.raw_points, model.calibrated = curve.boundaries.toArray(), curve.predictions.toArray()
+    bounded = F.least(F.greatest(raw("x"), F.lit(-1.0)), F.lit(2.0))  # at most 3,001 steps
+    steps = held.select(F.round(bounded, 3).alias("raw"), "y").groupBy("raw").agg(F.sum("y"), F.count("*")).collect()
+    model.raw_points, model.calibrated = rising_curve([tuple(s) for s in steps]) if steps else (np.arange(2.0), np.arange(2.0))
     return model
 
 

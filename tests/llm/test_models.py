@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallo.llm.ppm_model import fit_trie, score_texts
-from tallo.llm.quality_model import fit_quality_model, keep_good_documents, quality_score, statistics_column
+from tallo.llm.quality_model import (
+    fit_quality_model,
+    keep_good_documents,
+    quality_score,
+    rising_curve,
+    statistics_column,
+)
 from tallo.llm.toxicity_neighbours import Index, build_index, toxicity
 from tallo.llm.url_filter import judge_urls, labelled_urls
 
@@ -100,3 +106,9 @@ def test_url_rules_and_model(spark):
         assert r.outcome is None or r.verdict == r.outcome
     known = judge_urls(labelled_urls(spark), labelled_urls(spark), rules=()).collect()
     assert all((r.verdict == "block") == bool(r.label) for r in known)
+
+
+def test_isotonic_curve_pools_what_falls():
+    points, means = rising_curve([(0.3, 0, 1), (0.1, 0, 2), (0.2, 1, 1), (0.5, 1, 1), (0.4, 1, 2), (0.9, 2, 2)])
+    assert points.tolist() == [0.1, 0.1, 0.2, 0.4, 0.5, 0.9]
+    assert means.tolist() == [0, 0, 0.5, 0.5, 1, 1]
