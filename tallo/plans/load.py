@@ -144,12 +144,24 @@ def _ensure_quarantine(spark: SparkSession, database: str) -> None:
 # ---------------------------------------------------------------- staging and publishing
 
 
+def _file_state(spark: SparkSession, files: list[str]) -> str:
+    """Name, size and modification time of each file, so that a replaced file counts as another source."""
+    jvm, parts = spark.sparkContext._jvm, []
+    for name in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return ",".join(parts)
+
+
 def _fingerprint(sources: dict[str, DataFrame], names: list[str], database: str, on_error: str,
                  buckets: int | None = None) -> str:
     parts = [database, on_error, ",".join(names), str(buckets)]
     for n in sorted(sources):
         df = sources[n]
-        parts.append(n + ":" + df.schema.json() + ":" + ",".join(sorted(df.inputFiles())))
+        # Rows without files cannot be recognised later, so a load of them always starts afresh.
+        state = _file_state(df.sparkSession, df.inputFiles()) or uuid.uuid4().hex
+        parts.append(f"{n}:{df.schema.json()}:{state}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()
 
 
