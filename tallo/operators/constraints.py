@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fit_to_length, stored_length
@@ -20,8 +20,6 @@ ERRORS = "_errors"
 
 # Parent key sets up to this many rows are broadcast to the reference check.
 BROADCAST_KEYS = 2_000_000
-# Up to this many rows sharing repeated keys are ranked by an ordinary window.
-SMALL_REPEATS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +100,7 @@ def check_primary_key(df: DataFrame, key: list[str] | str, order_by: list[str] |
     sortable = [c for c in order_by if not str(df.schema[c].dataType).startswith("Array")]
     code = code or "pk:" + ",".join(keys)
     repeated = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_kc")).where(F.col("_kc") > 1))
-    n_keys, n_rows = repeated.agg(F.count(F.lit(1)), F.sum("_kc")).first()
+    n_keys = repeated.count()
     if n_keys == 0:
         return df
     repeated_keys = repeated.select(*keys, F.lit(True).alias("_rep"))
@@ -111,12 +109,7 @@ def check_primary_key(df: DataFrame, key: list[str] | str, order_by: list[str] |
     tagged = df.join(repeated_keys, keys, "left")
     singles = tagged.where(F.col("_rep").isNull()).drop("_rep")
     repeats = tagged.where(F.col("_rep").isNotNull()).drop("_rep")
-    if n_rows <= SMALL_REPEATS:
-        # Few repeated rows in all: a plain window over them cannot overload a task.
-        w = Window.partitionBy(*keys).orderBy(*sortable)
-        ranked = repeats.withColumn("_n", F.row_number().over(w))
-    else:
-        ranked = ordered_scan(repeats, sortable, keys)
+    ranked = ordered_scan(repeats, sortable, keys)
     flagged = add_errors(ranked, [(F.col("_n") > 1, code)]).drop("_n")
     return singles.unionByName(flagged)
 

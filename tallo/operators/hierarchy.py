@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -82,60 +82,50 @@ def accept_chains(nodes: DataFrame, key: str, parent: str, good: str, scope: lis
                       parent_status.alias("_parent_status"))
 
 
+def _climb(state: DataFrame, merged: dict[str, Column]) -> DataFrame:
+    """Follow the pointer ``_up`` of every row until it is null.
+
+    Each round a row takes over the pointer of the row ``_k`` that it points to, and ``merged`` says how its other
+    columns combine with that row's, named with the prefix ``_above``.  Only unfinished rows are joined.  Rows in or
+    below a cycle keep a pointer when the rounds that the longest possible chain needs are over.
+    """
+    state = materialize(state)
+    for _ in range(_rounds_for(state.count())):
+        moving = state.where(F.col("_up").isNotNull())
+        if moving.isEmpty():
+            break
+        above = state.select(F.col("_k").alias("_up"), F.col("_up").alias("_above_up"),
+                             *[F.col(c).alias(f"_above{c}") for c in merged])
+        moved = moving.join(above, "_up", "left").withColumns({"_up": F.col("_above_up"), **merged})
+        state = materialize(state.where(F.col("_up").isNull()).unionByName(moved.select(*state.columns)))
+    return state
+
+
 def flatten_hierarchy(df: DataFrame, key: str, parent: str) -> DataFrame:
     """Root, level and path ('/'-joined ids from the root) of every row of a tree.
 
     Roots have a null parent.  A row is reached when it is a root or its
     parent is a reached row other than itself; rows under a missing parent,
     their own parent or a cycle are unreached (alcanzable false, other
-    columns null).  Depth is unbounded.
+    columns null).  Depth is unbounded.  Roots and levels are found first,
+    with numbers only; paths are then built for reached rows alone, so a
+    cycle never grows any text.
     """
     nodes = df.select(F.col(key).alias("_k"), F.col(parent).alias("_p")).dropDuplicates(["_k"])
-    ids = nodes.select(F.col("_k").alias("_p"), F.lit(True).alias("_exists"))
-    nodes = nodes.join(ids, "_p", "left")
-    is_root = F.col("_p").isNull()
-    broken = ~is_root & ((F.col("_p") == F.col("_k")) | F.col("_exists").isNull())
-    # _anc: current ancestor pointer (null once the root is reached); _seg: ids after _anc down to the row.
-    state = nodes.select(
-        "_k",
-        F.when(is_root | broken, None).otherwise(F.col("_p")).alias("_anc"),
-        F.col("_k").cast("string").alias("_seg"),
-        F.lit(1).alias("_len"),
-        F.when(is_root, F.col("_k")).alias("_root"),
-        broken.alias("_broken"),
-    )
-    state = materialize(state)
-    total = state.count()
-    for _ in range(_rounds_for(total)):
-        active = state.where(F.col("_anc").isNotNull() & ~F.col("_broken")).count()
-        if active == 0:
-            break
-        anc = state.select(F.col("_k").alias("_anc"), F.col("_anc").alias("_a_anc"), F.col("_seg").alias("_a_seg"),
-                           F.col("_len").alias("_a_len"), F.col("_root").alias("_a_root"),
-                           F.col("_broken").alias("_a_broken"))
-        step = state.join(anc, "_anc", "left")
-        moving = F.col("_anc").isNotNull() & ~F.col("_broken")
-        # A chain longer than the number of rows runs round a cycle.
-        cyclic = moving & (F.col("_len") + F.coalesce(F.col("_a_len"), F.lit(0)) > F.lit(total))
-        step = step.withColumn("_broken", F.col("_broken") | cyclic)
-        moving = moving & ~cyclic
-        state = step.select(
-            "_k",
-            F.when(moving, F.col("_a_anc")).otherwise(F.col("_anc")).alias("_anc"),
-            F.when(moving, F.concat_ws("/", "_a_seg", "_seg")).otherwise(F.col("_seg")).alias("_seg"),
-            F.when(moving, F.col("_len") + F.col("_a_len")).otherwise(F.col("_len")).alias("_len"),
-            F.when(moving, F.col("_a_root")).otherwise(F.col("_root")).alias("_root"),
-            F.when(moving, F.col("_broken") | F.coalesce(F.col("_a_broken"), F.lit(True))).otherwise(F.col("_broken"))
-            .alias("_broken"),
-        )
-        state = materialize(state)
-    reached = F.col("_anc").isNull() & ~F.col("_broken") & F.col("_root").isNotNull()
-    return state.select(
-        F.col("_k").alias(key), reached.alias("alcanzable"),
-        F.when(reached, F.col("_root")).alias("id_raiz"),
-        F.when(reached, F.col("_len")).cast("int").alias("nivel"),
-        F.when(reached, F.col("_seg")).alias("ruta"),
-    )
+    levels = _climb(
+        nodes.select("_k", "_p", F.when(F.col("_p") != F.col("_k"), F.col("_p")).alias("_up"),
+                     F.when(F.col("_p").isNull(), F.col("_k")).alias("_root"), F.lit(1).cast("long").alias("_level")),
+        {"_root": F.col("_above_root"), "_level": F.col("_level") + F.col("_above_level")})
+    reached = F.col("_root").isNotNull()
+    paths = _climb(
+        levels.where(reached).select("_k", "_root", "_level", F.col("_p").alias("_up"),
+                                     F.col("_k").cast("string").alias("_path")),
+        {"_path": F.concat_ws("/", "_above_path", "_path")})
+    unreached = levels.where(~reached).select("_k", "_root", F.lit(None).cast("long").alias("_level"),
+                                              F.lit(None).cast("string").alias("_path"))
+    return paths.select("_k", "_root", "_level", "_path").unionByName(unreached).select(
+        F.col("_k").alias(key), reached.alias("alcanzable"), F.col("_root").alias("id_raiz"),
+        F.col("_level").cast("int").alias("nivel"), F.col("_path").alias("ruta"))
 
 
 def management_span(flat: DataFrame, df: DataFrame, key: str, parent: str) -> DataFrame:

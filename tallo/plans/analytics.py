@@ -123,54 +123,34 @@ def receivables_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- product pairs
 
-# Orders with more distinct products than this are "wide": their pairs are never listed one by one.
-WIDE_ORDER = 200
+
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """In how many orders each pair of products occurs."""
+    a, b = baskets.alias("a"), baskets.alias("b")
+    return a.join(b, (F.col("a.id_pedido") == F.col("b.id_pedido")) & (F.col("a.id_producto") < F.col("b.id_producto"))) \
+        .groupBy(F.col("a.id_producto").alias("producto_a"), F.col("b.id_producto").alias("producto_b")) \
+        .agg(F.count(F.lit(1)).alias("pedidos"))
 
 
-def product_pairs(pedido: DataFrame, detalle: DataFrame, k: int = 100, wide: int = WIDE_ORDER) -> DataFrame:
+def product_pairs(pedido: DataFrame, detalle: DataFrame, k: int = 100, leading: int = 200) -> DataFrame:
     """The ``k`` product pairs found together in the most non-rejected orders (exact).
 
-    Pairs are listed only inside orders of at most ``wide`` distinct
-    products, so no order produces more than wide²/2 rows.  Wide orders are
-    kept as (order, product) incidences: they add their exact co-occurrence
-    to every listed pair, and a pair seen only in wide orders can count at
-    most as often as its rarer product appears in wide orders.  When that
-    bound could still reach the top ``k``, pairs among the products that
-    pass it are counted in the wide orders too, so the ranking stays exact.
+    Pairs among the ``leading`` best-selling products are counted first.
+    The last of their top ``k`` is a lower bound for every pair that can be
+    in the result, and a pair is in no more orders than either of its
+    products; so products in fewer orders than that are dropped, and only
+    pairs of the others are counted.  ``leading`` changes the work, not the result.
     """
-    baskets = unique_lines(detalle).select("id_pedido", "id_producto").dropDuplicates() \
-        .join(live_orders(pedido), "id_pedido", "left_semi")
-    widths = baskets.groupBy("id_pedido").agg(F.count(F.lit(1)).alias("_w"))
-    baskets = materialize(baskets.join(widths, "id_pedido"))
-    narrow = baskets.where(F.col("_w") <= wide).select("id_pedido", "id_producto")
-    wide_inc = baskets.where(F.col("_w") > wide).select("id_pedido", "id_producto")
-    a, b = narrow.alias("a"), narrow.alias("b")
-    pairs = a.join(b, (F.col("a.id_pedido") == F.col("b.id_pedido")) & (F.col("a.id_producto") < F.col("b.id_producto"))) \
-        .groupBy(F.col("a.id_producto").alias("producto_a"), F.col("b.id_producto").alias("producto_b")) \
-        .agg(F.count(F.lit(1)).alias("pedidos"))
+    baskets = materialize(unique_lines(detalle).select("id_pedido", "id_producto").dropDuplicates()
+                          .join(live_orders(pedido), "id_pedido", "left_semi"))
     order = [F.col("pedidos").desc(), F.col("producto_a").asc(), F.col("producto_b").asc()]
-    if wide_inc.limit(1).count() == 0:
-        return top_k(pairs, order, k).select("rango", "producto_a", "producto_b", F.col("pedidos").cast("long"))
-    wa = wide_inc.select(F.col("id_pedido").alias("_o"), F.col("id_producto").alias("producto_a"))
-    wb = wide_inc.select(F.col("id_pedido").alias("_o"), F.col("id_producto").alias("producto_b"))
-    extra = pairs.select("producto_a", "producto_b").join(wa, "producto_a").join(wb, ["_o", "producto_b"]) \
-        .groupBy("producto_a", "producto_b").agg(F.count(F.lit(1)).alias("_extra"))
-    listed = materialize(pairs.join(extra, ["producto_a", "producto_b"], "left").select(
-        "producto_a", "producto_b", (F.col("pedidos") + F.coalesce("_extra", F.lit(0))).alias("pedidos")))
-    best = top_k(listed, order, k)
-    threshold = best.agg(F.min("pedidos")).first()[0] if best.count() >= k else 0
-    freq = wide_inc.groupBy("id_producto").agg(F.count(F.lit(1)).alias("_f"))
-    second = freq.orderBy(F.col("_f").desc()).limit(2).agg(F.min("_f")).first()[0] or 0
-    if threshold > second:
-        return best.select("rango", "producto_a", "producto_b", F.col("pedidos").cast("long"))
-    keep = freq.where(F.col("_f") >= threshold).select("id_producto")
-    strong = wide_inc.join(keep, "id_producto", "left_semi")
-    x, y = strong.alias("x"), strong.alias("y")
-    only_wide = x.join(y, (F.col("x.id_pedido") == F.col("y.id_pedido")) & (F.col("x.id_producto") < F.col("y.id_producto"))) \
-        .groupBy(F.col("x.id_producto").alias("producto_a"), F.col("y.id_producto").alias("producto_b")) \
-        .agg(F.count(F.lit(1)).alias("pedidos")).join(listed, ["producto_a", "producto_b"], "left_anti")
-    return top_k(listed.unionByName(only_wide), order, k).select("rango", "producto_a", "producto_b",
-                                                                  F.col("pedidos").cast("long"))
+    sold = materialize(baskets.groupBy("id_producto").agg(F.count(F.lit(1)).alias("_orders")))
+    best = sold.orderBy(F.col("_orders").desc(), "id_producto").limit(leading)
+    found, least = top_k(_count_pairs(baskets.join(F.broadcast(best), "id_producto", "left_semi")), order, k) \
+        .agg(F.count(F.lit(1)), F.min("pedidos")).first()
+    often = sold.where(F.col("_orders") >= (least if found == k else 1))
+    pairs = _count_pairs(baskets.join(often, "id_producto", "left_semi"))
+    return top_k(pairs, order, k).select("rango", "producto_a", "producto_b", F.col("pedidos").cast("long"))
 
 
 PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = """

@@ -89,9 +89,16 @@ def check_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_numbers(detalle: DataFrame) -> DataFrame:
-    """Order lines repeating (order, line number): all but the first by id, then other columns."""
+    """Order lines repeating (order, line number): all but the first by id, then other columns.
+
+    Keys are counted first, so only the lines of repeated keys are put in order.  Nulls in a key count as equal.
+    """
+    repeated = detalle.groupBy("id_pedido", "numero_linea").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1") \
+        .select(F.col("id_pedido").alias("_order"), F.col("numero_linea").alias("_number"))
+    lines = detalle.join(repeated, F.col("id_pedido").eqNullSafe(F.col("_order"))
+                         & F.col("numero_linea").eqNullSafe(F.col("_number")), "left_semi")
     order = ["id_detalle_pedido", "id_producto", "cantidad", "precio_unidad"]
-    scanned = ordered_scan(detalle, order, ["id_pedido", "numero_linea"])
+    scanned = ordered_scan(lines, order, ["id_pedido", "numero_linea"])
     return scanned.where(F.col("_n") > 1).select("id_detalle_pedido", "id_pedido", "numero_linea")
 
 

@@ -1,4 +1,4 @@
-"""Basket pairs through the wide-order path, approximate statistics, clusters against brute force."""
+"""Basket pairs with a very wide order, approximate statistics, clusters against brute force."""
 
 from __future__ import annotations
 
@@ -49,8 +49,8 @@ def test_pairs_exact_with_wide_orders(spark):
                                     "id_detalle_pedido long, id_pedido long, id_producto long, cantidad int, "
                                     "precio_unidad decimal(15,2)")
     expected = _brute_pairs(orders, lines, 10)
-    for wide in (2, 5, 1000):
-        got = [tuple(r) for r in product_pairs(pedido, detalle, k=10, wide=wide).orderBy("rango").collect()]
+    for leading in (2, 5, 1000):
+        got = [tuple(r) for r in product_pairs(pedido, detalle, k=10, leading=leading).orderBy("rango").collect()]
         assert got == expected
 
 

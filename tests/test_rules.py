@@ -9,6 +9,7 @@ from tallo import retail
 from tallo.operators.constraints import check_length, check_primary_key, split
 from tallo.operators.hierarchy import accept_chains, flatten_hierarchy
 from tallo.operators.scan import assign_identity, ordered_scan
+from tallo.session import materialize
 from tallo.sources.dump import conversion_errors, read_insert_dump
 
 
@@ -22,17 +23,14 @@ def test_length_counts_characters_and_cuts_trailing_spaces(spark):
     assert out[5] == (" ab", [])
 
 
-@pytest.mark.parametrize("small_repeats", [0, 1_000_000], ids=["scan", "window"])
-def test_primary_key_keeps_exactly_one_of_identical_copies(spark, monkeypatch, small_repeats):
-    from tallo.operators import constraints
-
-    monkeypatch.setattr(constraints, "SMALL_REPEATS", small_repeats)
-    rows = [(7, "x")] * 5 + [(8, "y"), (9, "z"), (9, "a")]
+@pytest.mark.parametrize("copies", [5, 3000])
+def test_primary_key_keeps_exactly_one_of_identical_copies(spark, copies):
+    rows = [(7, "x")] * copies + [(8, "y"), (9, "z"), (9, "a")]
     df = spark.createDataFrame(rows, "id long, v string")
     checked = split(check_primary_key(df, "id"))
     assert checked.valid.count() == 3
     rejected = checked.rejected.collect()
-    assert len(rejected) == 5
+    assert len(rejected) == copies
     assert {r.id for r in rejected} == {7, 9}
     assert all(r.reasons == "pk:id" for r in rejected)
     # the first by the other columns wins a repeated key
@@ -94,6 +92,26 @@ def test_flatten_hierarchy_paths_and_unreached(spark):
         assert got[unreached] == (False, None, None, None)
 
 
+def test_no_path_is_built_for_people_below_a_cycle(spark, monkeypatch):
+    from tallo.operators import hierarchy
+
+    longest = []
+
+    def watched(df):
+        if "_path" in df.columns:
+            longest.append(df.agg(F.count("_path"), F.max(F.length("_path"))).first())
+        return materialize(df)
+
+    monkeypatch.setattr(hierarchy, "materialize", watched)
+    # invented: 1 leads 2; 10 and 11 are each other's boss, and 2,000 people hang below them in one chain
+    df = spark.createDataFrame([(1, None), (2, 1), (10, 11), (11, 10)] + [(i, i - 1) for i in range(12, 2012)],
+                               "id long, boss long")
+    flat = flatten_hierarchy(df, "id", "boss")
+    assert sorted(r.ruta for r in flat.where("alcanzable").collect()) == ["1", "1/2"]
+    assert flat.where("not alcanzable and ruta is null and nivel is null").count() == 2002
+    assert longest and max(n for n, _ in longest) == 2 and max(n for _, n in longest) == 3
+
+
 def _lines(spark, texts):
     return spark.createDataFrame([("f.sql", i + 1, t) for i, t in enumerate(texts)], "archivo string, linea long, texto string")
 
