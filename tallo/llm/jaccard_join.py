@@ -6,11 +6,12 @@ two sets.  Linked documents differ in few shingles for their size; hence, by the
 whole words of their sketches, and documents that share a word are the candidates.  ``p`` depends on the size band of
 a document; a document near the edge of a band also gets the sketch of the band below.
 
-Candidates are never paired all with all.  In a group that shares a sketch word, each document is compared with the
-first one and with its neighbour by size: first inside a slice of the input, where only one document per word goes on
-to the shuffle, then between slices.  A group of copies therefore costs one row per slice, however large it is, and
-links between its members are found through the many words they share.  Every candidate is checked exactly on whole
-shingle sets before it counts as a link.
+Most links are found cheaply: in a group that shares a sketch word, each document is compared with the first one and
+with its neighbour by size, first inside a slice of the input, then between slices.  Groups whose members are not yet
+all connected are then searched completely.  There every document carries one parity bit for each of SIGNATURE_BITS
+parts of its shingles; two sets differ in at least as many shingles as bits, so most pairs are ruled out for certain
+without their texts.  What remains forms small clusters, whose texts meet in one place.  Every candidate is checked
+exactly on whole shingle sets before it counts as a link, and a pair is left out only when other links connect it.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ SMALL_BANDS = 5  # documents below 2**SMALL_BANDS shingles are keyed by pairs of
 EXPECTED_WORDS = 15  # sketch words that a pair just at the threshold shares on average
 BROADCAST_IDS = 2_000_000
 MEMBERS_PER_TASK_GROUP = 256
+SIGNATURE_BITS = 1024
 _LOW = np.uint64((1 << 48) - 1)
-_ROWS = "kind int, key long, doc long, other long, n int"
+_ROWS = "kind int, key long, doc long, other long, n int, bits binary"
 
 
 def sketch_words(band: int, threshold: float) -> int:
@@ -66,6 +68,16 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & _LOW, bounds
 
 
+def signatures(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of SIGNATURE_BITS bits for every set: the parity of its shingles in each part."""
+    width = SIGNATURE_BITS // 64
+    part = mix(sets, 7) % np.uint64(SIGNATURE_BITS)
+    out = np.zeros((len(bounds) - 1) * width, np.uint64)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    np.bitwise_xor.at(out, row * width + (part >> np.uint64(6)).astype(np.int64), np.uint64(1) << (part & np.uint64(63)))
+    return out.reshape(-1, width)
+
+
 def _linked(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
     both = np.concatenate([a, b])
     both.sort()
@@ -110,11 +122,15 @@ def _sketch_keys(sets: np.ndarray, bounds: np.ndarray, threshold: float) -> tupl
 
 
 def _inside_unit(texts: Texts, ids: np.ndarray, known: np.ndarray, size: int, threshold: float):
-    """Set sizes, links found inside this unit, and one (key, text) row for each sketch word in it."""
+    """Set sizes, signatures, links found inside this unit, and the (key, text) rows of all its different sets."""
     sets, bounds = shingle_sets(texts, size)
     n = np.diff(bounds)
     keys, docs = _sketch_keys(sets, bounds, threshold)
-    usable = known[docs]
+    seen: dict[bytes, int] = {}
+    first = np.array([seen.setdefault(sets[a:b].tobytes(), k) if ok else k for k, (a, b, ok) in enumerate(
+        zip(bounds[:-1].tolist(), bounds[1:].tolist(), (known & (n > 0)).tolist(), strict=True))], np.int64)
+    copies = np.flatnonzero(first != np.arange(len(n)))
+    usable = known[docs] & (first[docs] == docs)  # equal sets have the same partners, so one of them stands for all
     keys, docs = keys[usable], docs[usable]
     order = np.lexsort((docs, n[docs], keys))
     keys, docs = keys[order], docs[order]
@@ -125,7 +141,7 @@ def _inside_unit(texts: Texts, ids: np.ndarray, known: np.ndarray, size: int, th
     pairs = np.unique(np.concatenate([hub[again], docs[again - 1]]) << 32 | np.concatenate([docs[again], docs[again]]))
     a, b = pairs >> 32, pairs & 0xFFFFFFFF
     fits = (a != b) & (np.minimum(n[a], n[b]) >= threshold * np.maximum(n[a], n[b]) - 1e-9)
-    group, links = list(range(len(n))), []
+    group, links = list(range(len(n))), [(ids[first[k]], ids[k]) for k in copies]
 
     def root(x: int) -> int:
         while group[x] != x:
@@ -137,7 +153,7 @@ def _inside_unit(texts: Texts, ids: np.ndarray, known: np.ndarray, size: int, th
                 sets[bounds[x]:bounds[x + 1]], sets[bounds[y]:bounds[y + 1]], threshold):
             group[q] = p
             links.append((ids[x], ids[y]))
-    return n, links, keys[new], docs[new]
+    return n, signatures(sets, bounds), links, keys, docs
 
 
 def _first_pass(size: int, threshold: float):
@@ -147,9 +163,9 @@ def _first_pass(size: int, threshold: float):
             all_ids, all_known = column.fill_null(0).to_numpy(zero_copy_only=False), np.asarray(column.is_valid())
             for first, texts in Texts.of(batch.column(1)).slices(UNIT_BYTES):
                 ids, known = all_ids[first:first + len(texts)], all_known[first:first + len(texts)]
-                n, links, keys, docs = _inside_unit(texts, ids, known, size, threshold)
+                n, bits, links, keys, docs = _inside_unit(texts, ids, known, size, threshold)
                 spread = mix(ids.astype(np.uint64), 5).astype(np.int64)
-                yield _rows(2, spread, pa.array(ids, mask=~known), n)
+                yield _rows(2, spread, pa.array(ids, mask=~known), n, bits=pa.array([b.tobytes() for b in bits], pa.binary()))
                 if links:
                     x, y = np.array(links, np.int64).T
                     yield _rows(1, x, x, np.zeros(len(x), int), y)
@@ -158,11 +174,12 @@ def _first_pass(size: int, threshold: float):
     return run
 
 
-def _rows(kind: int, key, doc, n, other=None) -> pa.RecordBatch:
+def _rows(kind: int, key, doc, n, other=None, bits=None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(np.full(len(key), kind, np.int32)), pa.array(key), doc if isinstance(doc, pa.Array) else pa.array(doc),
-         pa.nulls(len(key), pa.int64()) if other is None else pa.array(other), pa.array(n.astype(np.int32))],
-        ["kind", "key", "doc", "other", "n"])
+         pa.nulls(len(key), pa.int64()) if other is None else pa.array(other), pa.array(n.astype(np.int32)),
+         pa.nulls(len(key), pa.binary()) if bits is None else bits],
+        ["kind", "key", "doc", "other", "n", "bits"])
 
 
 def _check_pairs(size: int, threshold: float):
@@ -199,6 +216,93 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) ->
             .mapInArrow(_check_pairs(size, threshold), "doc long, other long"))
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of the first column, which come together, as one table."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        key = batch.column(0).to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]).tolist()
+        for start, end in zip(starts, [*starts[1:], len(key)], strict=True):
+            if held and held[0].column(0)[0].as_py() != key[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _possible_pairs(threshold: float):
+    """Links that connect all documents of a group which may be similar though they have different labels.
+
+    Rows are (key, doc, label, n, bits), sorted by key and n.
+    """
+    share = (1 - threshold) / (1 + threshold)  # of both sizes together, the most that linked sets differ in
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[tuple[int, int]] = set()
+        for rows in _groups(batches):
+            doc, label, n = (rows.column(k).to_numpy() for k in (1, 2, 3))
+            bits = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64).reshape(len(doc), -1)
+            ends = np.searchsorted(n, n / threshold + 1e-6, "right")
+            cluster = np.arange(len(doc))
+            for i in range(len(doc) - 1):
+                j = i + 1 + np.flatnonzero((label[i + 1:ends[i]] != label[i]) & (cluster[i + 1:ends[i]] != cluster[i]))
+                if len(j):
+                    differ = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                    j = j[differ <= share * (n[j] + n[i]) + 1e-6]
+                if len(j):
+                    joined, at = np.unique(cluster[j], return_index=True)
+                    found.update((int(doc[i]), int(doc[k])) for k in j[at])
+                    cluster[np.isin(cluster, joined)] = cluster[i]
+        x, y = np.array(sorted(found), np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["doc", "other"])
+
+    return run
+
+
+def _link_clusters(size: int, threshold: float):
+    """Compare all documents of a cluster that no link connects yet; rows are (cluster, doc, label, text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            doc, label, sets = rows.column(1).to_numpy(), rows.column(2).to_numpy().copy(), []
+            for chunk in rows.column(3).chunks:
+                for _, texts in Texts.of(chunk).slices():
+                    own, bounds = shingle_sets(texts, size)
+                    sets += [own[a:b].copy() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            n, found = np.array([len(s) for s in sets]), []
+            for i in range(len(doc) - 1):
+                fits = np.minimum(n[i + 1:], n[i]) >= threshold * np.maximum(n[i + 1:], n[i]) - 1e-9
+                for j in (i + 1 + np.flatnonzero(fits & (label[i + 1:] != label[i]))).tolist():
+                    if label[i] != label[j] and n[i] and _linked(sets[i], sets[j], threshold):
+                        found.append((doc[i], doc[j]))
+                        label[label == label[j]] = label[i]
+            x, y = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["doc", "other"])
+
+    return run
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(
+        links.select(F.explode(F.array("doc", "other")).alias("doc"), F.col("doc").alias("link")), "doc", "link")
+
+
+def _remaining_links(found: DataFrame, groups: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links between documents that share a sketch word but are in different ``groups`` so far."""
+    members = found.where("kind = 0").select("key", F.explode(F.array("doc", "hub_doc")).alias("doc")).distinct()
+    of_key = Window.partitionBy("key")
+    members = members.join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc")) \
+        .withColumns({"low": F.min("label").over(of_key), "high": F.max("label").over(of_key)}).where("low < high")
+    rows = members.join(found.where("kind = 2").select("doc", "n", "bits"), "doc").select("key", "doc", "label", "n", "bits")
+    possible = materialize(rows.repartition("key").sortWithinPartitions("key", "n")
+                           .mapInArrow(_possible_pairs(threshold), "doc long, other long").distinct())
+    clusters = _components(possible).withColumnRenamed("label", "cluster").join(groups, "doc", "left")
+    ids = materialize(clusters.select("cluster", "doc", F.coalesce("label", "doc").alias("label")))
+    texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc")
+    return texts.select("cluster", "doc", "label", "text").repartition("cluster").sortWithinPartitions("cluster", "doc") \
+        .mapInArrow(_link_clusters(size, threshold), "doc long, other long")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
                     threshold: float = 0.75) -> DataFrame:
     """Group documents whose sets of ``shingle``-word runs have a Jaccard similarity of ``threshold`` or more.
@@ -211,7 +315,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     by_word = Window.partitionBy("key").orderBy("n", "doc")
     rows = docs.mapInArrow(_first_pass(shingle, threshold), _ROWS)
-    found = rows.select("kind", "doc", "other", "n", *[
+    found = rows.select("kind", "key", "doc", "other", "n", "bits", *[
         F.when(F.col("kind") == 0, f(c).over(by_word)).alias(f"{name}_{c}")
         for name, f in (("hub", F.first), ("near", F.lag)) for c in ("doc", "n")])
     found = materialize(found.where("kind > 0 or hub_doc <> doc"))
@@ -219,10 +323,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.struct(F.least("doc", f"{k}_doc").alias("hub"), F.greatest("doc", f"{k}_doc").alias("doc"),
                  (F.least("n", f"{k}_n") >= threshold * F.greatest("n", f"{k}_n") - 1e-9).alias("fits"))
         for k in ("hub", "near")])).alias("p")).select("p.*").where("fits and hub <> doc").select("hub", "doc").distinct()
-    links = found.where("kind = 1").select("doc", "other").unionByName(
-        _verified(materialize(tried), docs, shingle, threshold))
-    groups = connected_components(
-        links.select(F.explode(F.array("doc", "other")).alias("doc"), F.col("doc").alias("link")), "doc", "link")
+    links = materialize(found.where("kind = 1").select("doc", "other").unionByName(
+        _verified(materialize(tried), docs, shingle, threshold)))
+    groups = _components(links)
+    more = materialize(_remaining_links(found, groups, docs, shingle, threshold))
+    if not more.isEmpty():
+        groups = _components(groups.select("doc", F.col("label").alias("other")).unionByName(more))
     sizes = found.where("kind = 2").select("doc", F.col("n").cast("long").alias("n_shingles"))
     return sizes.join(groups, "doc", "left").select(
         F.col("doc").alias(id_column), "n_shingles", F.coalesce("label", "doc").alias("component_id"))

@@ -61,6 +61,19 @@ def test_near_duplicates_equal_brute_force(spark, seed):
     assert {r.doc_id for r in kept.collect()} == {*expected.values(), None}
 
 
+def test_large_group_of_edited_copies_is_connected_completely(spark):
+    rng = random.Random(7)
+    base, rows = [f"w{i}" for i in range(204)], []
+    for i in range(600):
+        copy = list(base)
+        for at in rng.sample(range(204), 1 if rng.random() < 0.03 else 4):
+            copy[at] = f"edit{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy), "x", 1))
+    expected = components(rows)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_repeated_lines_leave_one_occurrence(spark):
     line, other = "The same invented line, with a few words more", "completely different words stand in this line"
     rows = [(2, f"{line}\nshort\n{other}", "a"), (1, f"Intro\n{line}!", "b"), (3, line.upper(), "c"), (4, None, "d"),
