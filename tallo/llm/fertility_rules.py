@@ -19,9 +19,11 @@ from ..session import materialize
 from .textarrays import LINE_BREAK, SPACES, Texts, byte_counts, byte_set, find_words, hash_windows, hash_words, per_text, repeated
 
 MIN_WORDS = 50
-BAND_WIDTH = 6.0  # allowed distance from the middle half, in widths of that half
 WORDS_REMEMBERED = 500_000
-MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+# Allowed distance of each measure from the middle half, in widths of that half: the narrowest that rejects at most one
+# good text in fifty, by texts labelled good or bad.  None of those had raw bytes, so that band only stops extremes.
+BAND_WIDTHS = {"chars_per_token": 2.0, "byte_share": 6.0, "token_entropy": 1.5}
+MEASURES = tuple(BAND_WIDTHS)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = byte_set("#*$%&|<>")
 _STARTS_CHARACTER = ~SPACES & ((np.arange(256) & 0xC0) != 0x80)
@@ -87,8 +89,7 @@ def _measure(model: bytes) -> Callable[[pa.Array], pa.Array]:
     return run
 
 
-def judge_fertility(docs: DataFrame, model_path: str, text_column: str = "text", language_column: str = "lang",
-                    band_width: float = BAND_WIDTH) -> DataFrame:
+def judge_fertility(docs: DataFrame, model_path: str, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """One row per document: its id, the counts and measures, ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than MIN_WORDS words or when over half of its words are in repeated runs of
@@ -104,8 +105,8 @@ def judge_fertility(docs: DataFrame, model_path: str, text_column: str = "text",
                        .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words")))
     usual = rows.where("not base_failed").groupBy("_lang").agg(*[
         F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES]).withColumnRenamed("_lang", "_of")
-    inside = [F.expr(f"{m} between _{m}[0] - {band_width} * greatest(_{m}[1] - _{m}[0], 0.02) "
-                     f"and _{m}[1] + {band_width} * greatest(_{m}[1] - _{m}[0], 0.02)") for m in MEASURES]
+    inside = [F.expr(f"{m} between _{m}[0] - {width} * greatest(_{m}[1] - _{m}[0], 0.02) "
+                     f"and _{m}[1] + {width} * greatest(_{m}[1] - _{m}[0], 0.02)") for m, width in BAND_WIDTHS.items()]
     return rows.join(usual, F.col("_lang").eqNullSafe(F.col("_of")), "left").select(
         "doc_id", *COUNTS, *MEASURES, "base_failed",
         (~F.col("base_failed") & F.coalesce(inside[0] & inside[1] & inside[2], F.lit(True))).alias("kept"))

@@ -105,3 +105,16 @@ def test_plain_counts_and_verdicts(spark):
     assert [found[i].base_failed for i in range(1, 6)] == [False, True, True, True, True]
     assert [found[i].kept for i in range(1, 6)] == [True, False, False, False, False]
     assert found[3].n_words == 0
+
+
+def test_texts_that_fit_the_tokeniser_badly_are_rejected(spark):
+    """Ordinary words, and the same with two strings of consonants made up for the test."""
+    rng = random.Random(4)
+    words = ("the people of this small town work every day and then they walk home along the river with their friends "
+             "before night comes again").split()
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(40)]
+    texts.append(" ".join([*rng.choices(words, k=78), "gxzqkw", "bdfxqz"]))
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.kept for r in judge_fertility(docs, PIECES).collect()}
+    assert not found.pop(40)
+    assert sum(found.values()) >= 38
