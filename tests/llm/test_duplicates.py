@@ -96,6 +96,18 @@ def test_changed_lines_are_mostly_found_and_others_never(spark):
     assert not any(found[i] or found[2000 + i] for i in range(60))
 
 
+def test_mistyped_letters_do_not_cost_whole_words(spark):
+    """Lines of nine invented words, and the same with one letter changed: fewer than a tenth of the characters."""
+    rng, rows = random.Random(8), []
+    for i in range(300):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(9)]
+        rows += [(i, " ".join(words)), (1000 + i, " ".join([*words[:4], words[4][:3] + "0" + words[4][4:], *words[5:]]))]
+    found = {r.doc_id: r.lines_removed for r in remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[1000 + i] for i in range(300)) >= 20
+    assert not any(found[i] for i in range(300))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
