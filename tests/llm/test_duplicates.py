@@ -77,11 +77,11 @@ def test_large_group_of_edited_copies_is_connected_completely(spark):
 def test_repeated_lines_leave_one_occurrence(spark):
     line, other = "The same invented line, with a few words more", "completely different words stand in this line"
     rows = [(2, f"{line}\nshort\n{other}", "a"), (1, f"Intro\n{line}!", "b"), (3, line.upper(), "c"), (4, None, "d"),
-            (5, "", "e"), (6, "short\nshort", "f"), (None, "alone " * 40000, "g")]
+            (5, "", "e"), (6, "short\nSHORT!\nshore\n--\n--", "f"), (None, "alone " * 40000, "g")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line string")
     found = {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(docs).collect()}
     assert found == {2: (f"short\n{other}", 1), 1: (f"Intro\n{line}!", 0), 3: ("", 1), 4: (None, 0), 5: ("", 0),
-                     6: ("short\nshort", 0), None: ("alone " * 40000, 0)}
+                     6: ("shore\n--\n--", 2), None: ("alone " * 40000, 0)}
 
 
 def test_changed_lines_are_mostly_found_and_others_never(spark):
