@@ -166,3 +166,20 @@ def byte_counts(texts: Texts, table: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(table[texts.data], texts.starts[full], dtype=np.int64)
     return out
+
+
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` bytes."""
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverses[: max(0, len(data) - size + 1)])
+
+
+def cut_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte runs ``data[start:end]`` as one Arrow column."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data[at]))])
