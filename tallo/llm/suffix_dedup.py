@@ -3,7 +3,8 @@
 A byte goes if it lies in a string of WIDTH bytes that also starts in a document with a smaller id.
 
 1. Every string of WIDTH bytes contains an anchor: the run of ANCHOR bytes with the smallest hash in it.  Equal strings
-   have equal anchors, so only text around anchors that several documents hold can repeat.  Only that text moves on.
+   have equal anchors, so only text around anchors that several documents hold can repeat.  Of equal stretches around
+   an anchor only that of the smallest document moves on, and only if other documents go on differently there.
 2. Text around the same anchor meets in one shard.  A shard sorts all its suffixes (Larsson-Sadakane refinement), takes
    the common prefixes of neighbours (Kasai) and so finds all equal strings and the smallest document of each.
 3. Anchors that very many documents hold are dealt over several shards.  Each shard passes on one document for each of
@@ -26,12 +27,12 @@ from ..sources.tables import read_table
 from .textarrays import SLICE_BYTES, Texts, cut_bytes, mix, rolling_hashes
 
 WIDTH = 50
-ANCHOR = 20
+ANCHOR = 16
 SHARD_BYTES = 2 << 20
 SHARD_ROWS = 2_000  # stretches of one anchor that may meet in a shard
-RUN_WINDOWS = 1_024  # longest stretch around one anchor, in strings
 SAMPLE = 4_000  # documents read to learn which anchors are common; this decides where text is compared, never whether
 COMMON_SHARE = 0.02
+REPEATED = -1
 _NO_ID = 2**63 - 1
 _END = 255  # never a byte of UTF-8 text
 
@@ -61,22 +62,32 @@ def _lowest(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def anchored_runs(texts: Texts, width: int = WIDTH, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
-    """Runs of consecutive strings with one anchor: its hash, the index of the text, first string and end of the last."""
-    empty = np.zeros(0, np.int64)
+    """Runs of consecutive strings with one anchor, as stretches of text of ``width`` to twice as many bytes.
+
+    Gives the hashes of anchor (48 bits) and stretch (56 bits), the index of the text, and the stretch's start and end.
+    """
+    nothing = (np.zeros(0, np.int64),) * 5
     if len(texts.data) < width:
-        return empty, empty, empty, empty
+        return nothing
     lowest = _lowest(rolling_hashes(texts.data, anchor), width - anchor + 1)
     text = np.repeat(np.arange(len(texts)), np.diff(np.append(texts.starts, len(texts.data))))[: len(lowest)]
     at = np.flatnonzero(np.arange(width, len(lowest) + width) <= texts.ends[text])
     if not len(at):
-        return empty, empty, empty, empty
+        return nothing
     lowest, text = lowest[at], text[at]
     new = np.ones(len(at), bool)
     new[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
     opened = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
-    first = np.flatnonzero((np.arange(len(at)) - opened) % RUN_WINDOWS == 0)
-    last = np.append(first[1:], len(at)) - 1
-    return lowest[first].view(np.int64), text[first], at[first], at[last] + width
+    first = np.flatnonzero((np.arange(len(at)) - opened) % width == 0)
+    start, end = at[first], at[np.append(first[1:], len(at)) - 1] + width
+    return ((lowest[first] >> np.uint64(16)).astype(np.int64),
+            (_stretch_hashes(texts.data, start, end, width) >> np.uint64(8)).astype(np.int64), text[first], start, end)
+
+
+def _stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of stretches of at most 2 * width bytes, which their first and last ``width`` bytes determine."""
+    known = rolling_hashes(data, width)
+    return mix(known[start] + mix(known[end - width], 3) + (end - start).astype(np.uint64), 5)
 
 
 def _list_anchors(width: int):
@@ -84,8 +95,9 @@ def _list_anchors(width: int):
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             for first, _, texts in _pieces(Texts.of(batch.column("text")), width):
-                anchor, text, _, _ = anchored_runs(texts, width)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(docs[first + text])], ["anchor", "doc"])
+                anchor, stretch, text, _, _ = anchored_runs(texts, width)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(stretch), pa.array(docs[first + text])],
+                                                 ["anchor", "stretch", "doc"])
 
     return listed
 
@@ -93,66 +105,91 @@ def _list_anchors(width: int):
 def _common_anchors(docs: DataFrame, total: int, width: int) -> DataFrame:
     """Anchors that a large share of the documents hold, and over how many shards to deal each: a short list."""
     sample = docs.sample(min(1.0, SAMPLE / max(total, 1)), seed=11)
-    seen = sample.mapInArrow(_list_anchors(width), "anchor long, doc long").groupBy("anchor").agg(
+    seen = sample.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long").groupBy("anchor").agg(
         F.count("*").alias("n"))
     share = F.col("n") / min(SAMPLE, max(total, 1))
     shards = F.ceil(share * total / SHARD_ROWS).cast("int")
     return materialize(seen.where((share >= COMMON_SHARE) & (shards > 1)).select("anchor", shards.alias("shards")))
 
 
-def _shared_anchors(docs: DataFrame, total: int, width: int) -> DataFrame:
-    """For every document the anchors that another one holds too, each with its shard and whether it has several."""
-    rows = docs.mapInArrow(_list_anchors(width), "anchor long, doc long") \
+def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
+    """For every document its stretches around anchors that another one holds too, each with a ``place``.
+
+    REPEATED means that a smaller document has the same stretch.  Otherwise the place is twice the number of the shard
+    that compares the stretch, plus one if other shards compare text around the same anchor.
+    """
+    rows = docs.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long") \
         .join(F.broadcast(_common_anchors(docs, total, width)), "anchor", "left") \
         .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc"), F.col("shards")), F.lit(0)))
-    same = Window.partitionBy("anchor", "part")
-    counted = rows.withColumns({"n": F.count("*").over(same), "low": F.min("doc").over(same),
-                                "high": F.max("doc").over(same)})
-    more = F.ceil(F.col("n") / SHARD_ROWS)
-    dealt = F.col("shards").isNotNull()
-    return counted.where(dealt | (F.col("low") < F.col("high"))).select(
-        "doc", "anchor", (dealt | (more > 1)).alias("several"),
-        (F.col("part") * 1_000_003 + F.pmod(F.xxhash64("doc", F.lit(1)), more)).alias("part")).groupBy("doc").agg(
-            F.collect_set(F.struct("anchor", "part", "several")).alias("shared"))
+    alike, near = Window.partitionBy("anchor", "part", "stretch"), Window.partitionBy("anchor", "part")
+    dealt, late = F.col("shards").isNotNull(), F.col("doc") > F.col("holder")
+    counted = rows.withColumn("holder", F.min("doc").over(alike)).withColumns({
+        "n": F.count(F.when(~late, 1)).over(near), "low": F.min("stretch").over(near), "high": F.max("stretch").over(near)})
+    more = F.greatest(F.ceil(F.col("n") / SHARD_ROWS), F.lit(1))
+    part = F.col("part") * 1_000_003 + F.pmod(F.xxhash64("doc", F.lit(1)), more)
+    place = F.when(late, REPEATED).otherwise(part * 2 + (dealt | (more > 1)).cast("int"))
+    return counted.where(late | dealt | (F.col("low") < F.col("high"))).groupBy("doc").agg(
+        F.collect_set(F.struct("stretch", place.cast("long").alias("place"))).alias("shared"))
 
 
 # ---------------------------------------------------------------- stretches of text around shared anchors
 
-_STRETCH = "anchor long, part long, several boolean, doc long, mark long, at long, stretch binary"
+_STRETCH = "anchor long, place long, doc long, mark long, at long, stop long, stretch binary"
 
 
 def _cut_stretches(width: int):
+    """Stretches to compare, with their text, and merged spans of those that are known to repeat, without."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, marks = batch.column("doc").to_numpy(), batch.column("mark").to_numpy()
             shared = batch.column("shared")
             bounds = np.append(0, np.cumsum(np.asarray(shared.value_lengths().fill_null(0), np.int64)))
-            fields = shared.flatten()
-            anchors = np.asarray(fields.field("anchor")).view(np.uint64)
-            parts, several = np.asarray(fields.field("part")), np.asarray(fields.field("several"))
+            known, places = (np.asarray(shared.flatten().field(c)) for c in ("stretch", "place"))
             for first, offset, texts in _pieces(Texts.of(batch.column("text")), width):
-                anchor, text, start, end = anchored_runs(texts, width)
+                anchor, stretch, text, start, end = anchored_runs(texts, width)
                 low, high = bounds[first], bounds[first + len(texts)]
-                owner = np.repeat(np.arange(len(texts)), np.diff(bounds[first:first + len(texts) + 1])).astype(np.uint64)
-                known = mix(anchors[low:high] + owner * np.uint64(0x9E3779B97F4A7C15))
-                order = np.argsort(known)
-                wanted = mix(anchor.view(np.uint64) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                place = np.searchsorted(known, wanted, sorter=order)
-                found = np.flatnonzero(place < len(order))
-                found = found[known[order[place[found]]] == wanted[found]]
-                row = low + order[place[found]]
-                text, start, end = text[found], start[found], end[found]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor[found]), pa.array(parts[row]), pa.array(several[row]),
-                    pa.array(docs[first + text]), pa.array(marks[first + text]),
-                    pa.array(start - texts.starts[text] + offset),
-                    cut_bytes(texts.data, start, end).cast(pa.binary())], [c.split()[0] for c in _STRETCH.split(", ")])
+                listed = np.repeat(np.arange(len(texts)), np.diff(bounds[first:first + len(texts) + 1]))
+                row = _look_up(listed, known[low:high], text, stretch)
+                found = np.flatnonzero(row >= 0)
+                place, text, start, end = places[low + row[found]], text[found], start[found], end[found]
+
+                def rows(chosen, start, end, stretches):
+                    who = text[chosen]
+                    return pa.RecordBatch.from_arrays([
+                        pa.array(anchor[found][chosen]), pa.array(place[chosen]), pa.array(docs[first + who]),
+                        pa.array(marks[first + who]), pa.array(start - texts.starts[who] + offset),
+                        pa.array(end - texts.starts[who] + offset), stretches], [c.split()[0] for c in _STRETCH.split(", ")])
+
+                again = np.flatnonzero(place == REPEATED)
+                if len(again):
+                    apart = np.append(True, (start[again][1:] > end[again][:-1]) | (text[again][1:] != text[again][:-1]))
+                    opens = np.flatnonzero(apart)
+                    yield rows(again[opens], start[again[opens]], end[again[np.append(opens[1:], len(again)) - 1]],
+                               pa.nulls(len(opens), pa.binary()))
+                new = np.flatnonzero(place != REPEATED)
+                yield rows(new, start[new], end[new], cut_bytes(texts.data, start[new], end[new]).cast(pa.binary()))
 
     return cut
 
 
+def _look_up(listed: np.ndarray, known: np.ndarray, text: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """The index of every (text, stretch) in the list of known ones, or -1."""
+    def key(owner, value):
+        return mix(value.astype(np.uint64) + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+    have, want = key(listed, known), key(text, stretch)
+    order = np.argsort(have)
+    place = np.searchsorted(have, want, sorter=order)
+    out = np.full(len(want), -1)
+    met = np.flatnonzero(place < len(order))
+    met = met[have[order[place[met]]] == want[met]]
+    out[met] = order[place[met]]
+    return out
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows as tables of about SHARD_BYTES of text that keep the rows of one anchor and part together."""
+    """Sorted rows as tables of about SHARD_BYTES of text that keep the rows of one anchor and place together."""
     held: list[pa.RecordBatch] = []
     weight = 0
     for batch in batches:
@@ -160,10 +197,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             continue
         texts = Texts.of(batch.column("stretch"))
         changed = np.ones(batch.num_rows, bool)
-        keys = [batch.column(c).to_numpy() for c in ("anchor", "part")]
+        keys = [batch.column(c).to_numpy() for c in ("anchor", "place")]
         changed[1:] = (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])
         if held:
-            changed[0] = any(k[0] != held[-1].column(c)[-1].as_py() for k, c in zip(keys, ("anchor", "part")))
+            changed[0] = any(k[0] != held[-1].column(c)[-1].as_py() for k, c in zip(keys, ("anchor", "place")))
         done, begin = 0, texts.starts[0]
         for cut in np.flatnonzero(changed):
             if weight + texts.starts[cut] - begin >= SHARD_BYTES:
@@ -273,14 +310,11 @@ def _each_member(groups: np.ndarray, first: np.ndarray, count: np.ndarray) -> tu
 
 def _compare_shard(table: pa.Table, width: int, range_bits: int) -> Iterator[pa.RecordBatch]:
     """Spans of the shard's text that a smaller document repeats, and sorted runs for strings other shards may hold."""
-    doc, mark, at, several = (np.asarray(table.column(c)) for c in ("doc", "mark", "at", "several"))
+    doc, mark, at, place = (np.asarray(table.column(c)) for c in ("doc", "mark", "at", "place"))
     texts = Texts.of(table.column("stretch").combine_chunks())
     size = texts.ends - texts.starts
     # Equal stretches are compared once, as text of their smallest document; in later documents all of it repeats.
-    known = rolling_hashes(texts.data[: texts.ends[-1]], width)
-    key = mix(known[texts.starts] + mix(known[texts.ends - width], 3)) + size.astype(np.uint64)
-    long = size > 2 * width  # not fixed by its first and last string
-    key[long] = mix(np.flatnonzero(long).astype(np.uint64), 5)
+    key = _stretch_hashes(texts.data[: texts.ends[-1]], texts.starts, texts.ends, width)
     order = np.lexsort((doc, key))
     first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
     group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(doc))))
@@ -295,21 +329,21 @@ def _compare_shard(table: pa.Table, width: int, range_bits: int) -> Iterator[pa.
     begins = ends - size[lead] - 1
     data = np.full(int(ends[-1]), _END, np.uint8)
     owner = np.repeat(np.arange(len(lead)), size[lead] + 1)
-    place = np.arange(len(data))
-    inside = place < ends[owner] - 1
-    data[inside] = texts.data[(place + (texts.starts[lead] - begins)[owner])[inside]]
+    here = np.arange(len(data))
+    inside = here < ends[owner] - 1
+    data[inside] = texts.data[(here + (texts.starts[lead] - begins)[owner])[inside]]
     suffixes = suffix_array(data)
     same = common_prefixes(data, suffixes, width) >= width
     new = np.flatnonzero(~same)
     smallest = np.empty(len(data), np.int64)
     smallest[suffixes] = np.repeat(np.minimum.reduceat(lowest[owner[suffixes]], new), np.diff(np.append(new, len(data))))
-    valid = place + width < ends[owner]
+    valid = here + width < ends[owner]
     start, stop = _runs_of(valid & (lowest[owner] > smallest))
     entry, member = _each_member(owner[start], first, holders)
     who, begin = order[member], begins[owner[start]][entry]
     yield _found(doc[who], mark[who], at[who] + start[entry] - begin, at[who] + stop[entry] - begin + width - 1)
 
-    left = np.flatnonzero(valid & (lowest[owner] == smallest) & several[lead][owner])
+    left = np.flatnonzero(valid & (lowest[owner] == smallest) & (place[lead] % 2 == 1)[owner])
     if len(left):
         entry, member = _each_member(owner[left], first, holders)
         who = order[member]
@@ -325,8 +359,18 @@ def _compare_shard(table: pa.Table, width: int, range_bits: int) -> Iterator[pa.
 
 def _compare_shards(width: int, range_bits: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _shards(batches):
+        def compared() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch.column("stretch").is_valid())
+                done = batch.filter(batch.column("stretch").is_null())
+                repeats.append(_found(*(done.column(c) for c in ("doc", "mark", "at", "stop"))))
+
+        repeats: list[pa.RecordBatch] = []
+        for table in _shards(compared()):
+            yield from repeats
+            repeats.clear()
             yield from _compare_shard(table, width, range_bits)
+        yield from repeats
 
     return compare
 
@@ -415,10 +459,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     total = rows.count()
     # Both joins take the texts by the same columns, so they are shuffled once.
     columns = ["doc_id", "doc", "text", "mark"]
-    stretches = rows.join(_shared_anchors(rows, total, width), "doc").select(*columns, "shared") \
+    stretches = rows.join(_shared_stretches(rows, total, width), "doc").select(*columns, "shared") \
         .mapInArrow(_cut_stretches(width), _STRETCH)
     range_bits = max(4, (total >> 9).bit_length())
-    found = stretches.repartition("anchor", "part").sortWithinPartitions("anchor", "part") \
+    found = stretches.repartition("anchor", "place").sortWithinPartitions("anchor", "place") \
         .mapInArrow(_compare_shards(width, range_bits), _FOUND)
     spread = F.when(F.col("run").isNull(), F.xxhash64("doc", "start")).otherwise(F.xxhash64("span"))
     merged = found.repartition(spread).sortWithinPartitions("span").mapInArrow(_merge_shards(width), _FOUND)
