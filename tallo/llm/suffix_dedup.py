@@ -118,16 +118,18 @@ def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
     REPEATED means that a smaller document has the same stretch.  Otherwise the place is twice the number of the shard
     that compares the stretch, plus one if other shards compare text around the same anchor.
     """
-    rows = docs.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long") \
-        .join(F.broadcast(_common_anchors(docs, total, width)), "anchor", "left") \
-        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc"), F.col("shards")), F.lit(0)))
-    alike, near = Window.partitionBy("anchor", "part", "stretch"), Window.partitionBy("anchor", "part")
-    dealt, late = F.col("shards").isNotNull(), F.col("doc") > F.col("holder")
-    counted = rows.withColumn("holder", F.min("doc").over(alike)).withColumns({
+    common = F.broadcast(_common_anchors(docs, total, width))
+    # A common anchor counts as several: one below zero for each of its shards.
+    share = F.xxhash64("anchor", F.pmod(F.xxhash64("doc"), F.col("shards")))
+    rows = docs.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long").join(common, "anchor", "left") \
+        .select(F.coalesce(-1 - F.pmod(share, F.lit(1 << 48)), "anchor").alias("near"), "stretch", "doc").repartition("near")
+    dealt, late = F.col("near") < 0, F.col("doc") > F.col("holder")
+    near = Window.partitionBy("near")
+    counted = rows.withColumn("holder", F.min("doc").over(Window.partitionBy("near", "stretch"))).withColumns({
         "n": F.count(F.when(~late, 1)).over(near), "low": F.min("stretch").over(near), "high": F.max("stretch").over(near)})
     more = F.greatest(F.ceil(F.col("n") / SHARD_ROWS), F.lit(1))
-    part = F.col("part") * 1_000_003 + F.pmod(F.xxhash64("doc", F.lit(1)), more)
-    place = F.when(late, REPEATED).otherwise(part * 2 + (dealt | (more > 1)).cast("int"))
+    shard = F.when(dealt, F.pmod("near", F.lit(1 << 30))).otherwise(0) + F.pmod(F.xxhash64("doc", F.lit(1)), more)
+    place = F.when(late, REPEATED).otherwise(shard * 2 + (dealt | (more > 1)).cast("int"))
     return counted.where(late | dealt | (F.col("low") < F.col("high"))).groupBy("doc").agg(
         F.collect_set(F.struct("stretch", place.cast("long").alias("place"))).alias("shared"))
 
