@@ -122,7 +122,8 @@ def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
     # A common anchor counts as several: one below zero for each of its shards.
     share = F.xxhash64("anchor", F.pmod(F.xxhash64("doc"), F.col("shards")))
     rows = docs.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long").join(common, "anchor", "left") \
-        .select(F.coalesce(-1 - F.pmod(share, F.lit(1 << 48)), "anchor").alias("near"), "stretch", "doc").repartition("near")
+        .select(F.when(F.col("shards").isNull(), F.col("anchor")).otherwise(-1 - F.pmod(share, F.lit(1 << 48)))
+                .alias("near"), "stretch", "doc").repartition("near")
     dealt, late = F.col("near") < 0, F.col("doc") > F.col("holder")
     near = Window.partitionBy("near")
     counted = rows.withColumn("holder", F.min("doc").over(Window.partitionBy("near", "stretch"))).withColumns({
