@@ -32,7 +32,6 @@ SHARD_BYTES = 2 << 20
 SHARD_ROWS = 2_000  # stretches of one anchor that may meet in a shard
 SAMPLE = 4_000  # documents read to learn which anchors are common; this decides where text is compared, never whether
 COMMON_SHARE = 0.02
-REPEATED = -1
 _NO_ID = 2**63 - 1
 _END = 255  # never a byte of UTF-8 text
 
@@ -90,13 +89,16 @@ def _stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, width:
     return mix(known[start] + mix(known[end - width], 3) + (end - start).astype(np.uint64), 5)
 
 
-def _list_anchors(width: int):
+def _list_anchors(width: int, total: int):
+    # Shorter hashes move less.  Where different anchors share one, their text is compared in vain, which must stay rare.
+    cut = max(0, 48 - 8 * -(-(total.bit_length() + 20) // 8))
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             for first, _, texts in _pieces(Texts.of(batch.column("text")), width):
                 anchor, stretch, text, _, _ = anchored_runs(texts, width)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(stretch), pa.array(docs[first + text])],
+                yield pa.RecordBatch.from_arrays([pa.array(anchor >> cut), pa.array(stretch), pa.array(docs[first + text])],
                                                  ["anchor", "stretch", "doc"])
 
     return listed
@@ -105,7 +107,7 @@ def _list_anchors(width: int):
 def _common_anchors(docs: DataFrame, total: int, width: int) -> DataFrame:
     """Anchors that a large share of the documents hold, and over how many shards to deal each: a short list."""
     sample = docs.sample(min(1.0, SAMPLE / max(total, 1)), seed=11)
-    seen = sample.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long").groupBy("anchor").agg(
+    seen = sample.mapInArrow(_list_anchors(width, total), "anchor long, stretch long, doc long").groupBy("anchor").agg(
         F.count("*").alias("n"))
     share = F.col("n") / min(SAMPLE, max(total, 1))
     shards = F.ceil(share * total / SHARD_ROWS).cast("int")
@@ -113,15 +115,15 @@ def _common_anchors(docs: DataFrame, total: int, width: int) -> DataFrame:
 
 
 def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
-    """For every document its stretches around anchors that another one holds too, each with a ``place``.
+    """For every document its stretches around anchors that another one holds too, in two lists.
 
-    REPEATED means that a smaller document has the same stretch.  Otherwise the place is twice the number of the shard
-    that compares the stretch, plus one if other shards compare text around the same anchor.
+    ``shared`` has twice the hash of each stretch, plus one if a smaller document has the same stretch.  ``dealt`` has
+    those that must be compared while other shards compare text around the same anchor too, with their shard.
     """
     common = F.broadcast(_common_anchors(docs, total, width))
     # A common anchor counts as several: one below zero for each of its shards.
     share = F.xxhash64("anchor", F.pmod(F.xxhash64("doc"), F.col("shards")))
-    rows = docs.mapInArrow(_list_anchors(width), "anchor long, stretch long, doc long").join(common, "anchor", "left") \
+    rows = docs.mapInArrow(_list_anchors(width, total), "anchor long, stretch long, doc long").join(common, "anchor", "left") \
         .select(F.when(F.col("shards").isNull(), F.col("anchor")).otherwise(-1 - F.pmod(share, F.lit(1 << 48)))
                 .alias("near"), "stretch", "doc").repartition("near")
     dealt, late = F.col("near") < 0, F.col("doc") > F.col("holder")
@@ -130,9 +132,10 @@ def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
         "n": F.count(F.when(~late, 1)).over(near), "low": F.min("stretch").over(near), "high": F.max("stretch").over(near)})
     more = F.greatest(F.ceil(F.col("n") / SHARD_ROWS), F.lit(1))
     shard = F.when(dealt, F.pmod("near", F.lit(1 << 30))).otherwise(0) + F.pmod(F.xxhash64("doc", F.lit(1)), more)
-    place = F.when(late, REPEATED).otherwise(shard * 2 + (dealt | (more > 1)).cast("int"))
+    several = ~late & (dealt | (more > 1))
     return counted.where(late | dealt | (F.col("low") < F.col("high"))).groupBy("doc").agg(
-        F.collect_set(F.struct("stretch", place.cast("long").alias("place"))).alias("shared"))
+        F.collect_set(F.col("stretch") * 2 + late.cast("int")).alias("shared"),
+        F.collect_set(F.when(several, F.struct("stretch", (shard + 1).cast("long").alias("place")))).alias("dealt"))
 
 
 # ---------------------------------------------------------------- stretches of text around shared anchors
@@ -146,36 +149,55 @@ def _cut_stretches(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, marks = batch.column("doc").to_numpy(), batch.column("mark").to_numpy()
-            shared = batch.column("shared")
-            bounds = np.append(0, np.cumsum(np.asarray(shared.value_lengths().fill_null(0), np.int64)))
-            known, places = (np.asarray(shared.flatten().field(c)) for c in ("stretch", "place"))
+            shared, dealt = _Lists(batch.column("shared")), _Lists(batch.column("dealt"))
+            known, places = np.asarray(shared.values), np.asarray(dealt.values.field("place"))
+            dealt.values = dealt.values.field("stretch")
             for first, offset, texts in _pieces(Texts.of(batch.column("text")), width):
                 anchor, stretch, text, start, end = anchored_runs(texts, width)
-                low, high = bounds[first], bounds[first + len(texts)]
-                listed = np.repeat(np.arange(len(texts)), np.diff(bounds[first:first + len(texts) + 1]))
-                row = _look_up(listed, known[low:high], text, stretch)
+                row = shared.look_up(first, len(texts), text, stretch, lambda v: v >> 1)
                 found = np.flatnonzero(row >= 0)
-                place, text, start, end = places[low + row[found]], text[found], start[found], end[found]
-
-                def rows(chosen, start, end, stretches):
-                    who = text[chosen]
-                    return pa.RecordBatch.from_arrays([
-                        pa.array(anchor[found][chosen]), pa.array(place[chosen]), pa.array(docs[first + who]),
-                        pa.array(marks[first + who]), pa.array(start - texts.starts[who] + offset),
-                        pa.array(end - texts.starts[who] + offset), stretches], [c.split()[0] for c in _STRETCH.split(", ")])
-
-                again = np.flatnonzero(place == REPEATED)
-                if len(again):
-                    apart = np.append(True, (start[again][1:] > end[again][:-1]) | (text[again][1:] != text[again][:-1]))
-                    opens = np.flatnonzero(apart)
-                    yield rows(again[opens], start[again[opens]], end[again[np.append(opens[1:], len(again)) - 1]],
-                               pa.nulls(len(opens), pa.binary()))
-                new = np.flatnonzero(place != REPEATED)
-                yield rows(new, start[new], end[new], cut_bytes(texts.data, start[new], end[new]).cast(pa.binary()))
+                again = known[row[found]] % 2 == 1
+                anchor, stretch, text, start, end = (x[found] for x in (anchor, stretch, text, start, end))
+
+                last = np.flatnonzero(again)
+                opens = np.flatnonzero(np.append(True, (start[last][1:] > end[last][:-1]) | (text[last][1:] != text[last][:-1]))
+                                       [: len(last)])
+                who, until = last[opens], last[np.append(opens[1:], len(last))[: len(opens)] - 1]
+                base, doc = texts.starts[text[who]] - offset, docs[first + text[who]]
+                zeros = np.zeros(len(who), np.int64)
+                yield _stretches(doc, zeros, doc, marks[first + text[who]], start[who] - base, end[until] - base,
+                                 pa.nulls(len(who), pa.binary()))
+
+                who = np.flatnonzero(~again)
+                row = dealt.look_up(first, len(texts), text[who], stretch[who])
+                place = np.where(row >= 0, places[row], 0) if len(places) else np.zeros(len(who), np.int64)
+                yield _stretches(anchor[who], place, docs[first + text[who]], marks[first + text[who]],
+                                 start[who] - texts.starts[text[who]] + offset, np.zeros(len(who), np.int64),
+                                 cut_bytes(texts.data, start[who], end[who]).cast(pa.binary()))
 
     return cut
 
 
+def _stretches(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
+                                      [c.split()[0] for c in _STRETCH.split(", ")])
+
+
+class _Lists:
+    """A column of lists, in which values are found by the row that lists them."""
+
+    def __init__(self, column: pa.ListArray):
+        self.values = column.flatten()
+        self.bounds = np.append(0, np.cumsum(np.asarray(column.value_lengths().fill_null(0), np.int64)))
+
+    def look_up(self, first: int, count: int, row: np.ndarray, value: np.ndarray, known=lambda v: v) -> np.ndarray:
+        """The index of every ``value`` in the list of its row, counted from ``first``, or -1."""
+        low, high = self.bounds[first], self.bounds[first + count]
+        listed = np.repeat(np.arange(count), np.diff(self.bounds[first:first + count + 1]))
+        found = _look_up(listed, known(np.asarray(self.values[low:high])), row, value)
+        return np.where(found >= 0, found + low, -1)
+
+
 def _look_up(listed: np.ndarray, known: np.ndarray, text: np.ndarray, stretch: np.ndarray) -> np.ndarray:
     """The index of every (text, stretch) in the list of known ones, or -1."""
     def key(owner, value):
@@ -346,7 +368,7 @@ def _compare_shard(table: pa.Table, width: int, range_bits: int) -> Iterator[pa.
     who, begin = order[member], begins[owner[start]][entry]
     yield _found(doc[who], mark[who], at[who] + start[entry] - begin, at[who] + stop[entry] - begin + width - 1)
 
-    left = np.flatnonzero(valid & (lowest[owner] == smallest) & (place[lead] % 2 == 1)[owner])
+    left = np.flatnonzero(valid & (lowest[owner] == smallest) & (place[lead] > 0)[owner])
     if len(left):
         entry, member = _each_member(owner[left], first, holders)
         who = order[member]
@@ -462,7 +484,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     total = rows.count()
     # Both joins take the texts by the same columns, so they are shuffled once.
     columns = ["doc_id", "doc", "text", "mark"]
-    stretches = rows.join(_shared_stretches(rows, total, width), "doc").select(*columns, "shared") \
+    stretches = rows.join(_shared_stretches(rows, total, width), "doc").select(*columns, "shared", "dealt") \
         .mapInArrow(_cut_stretches(width), _STRETCH)
     range_bits = max(4, (total >> 9).bit_length())
     found = stretches.repartition("anchor", "place").sortWithinPartitions("anchor", "place") \
