@@ -29,9 +29,9 @@ def collapse_spaces(col: Column | str) -> Column:
 
 
 def clean_text(col: Column | str) -> Column:
-    """Resolve literal ``\\"`` and ``\\r\\n``, collapse whitespace, trim; blank becomes null."""
+    """Resolve ``\\r\\n`` and quotes behind any number of backslashes, collapse whitespace, trim; blank becomes null."""
     c = _c(col)
-    c = F.replace(c, F.lit('\\"'), F.lit('"'))
+    c = F.regexp_replace(c, r'\\+"', '"')
     c = F.replace(c, F.lit("\\r\\n"), F.lit(" "))
     c = collapse_spaces(c)
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)

@@ -3,21 +3,25 @@
 A load validates every table against its spec, parents before children, and
 stages the checked rows (with their error codes) as Parquet in the shared
 work folder.  A foreign key counts only the rows its parent's load accepted,
-so a rejection cascades to children and grandchildren.  Only after every
-table has been checked are the tables published; with ``on_error='fail'``
-nothing is published when any row is rejected.  A manifest records what has
-been published, so a load stopped part-way resumes where it stopped.
+so a rejection cascades to children and grandchildren.  With ``on_error='fail'``
+nothing is published when any row is rejected.
+
+Tables are published in two steps: all are written under hidden names first, then each takes the place of the old one
+by a rename, so nobody reads a half-written table.  A record in a folder that all applications share says which input
+was checked and which tables are written.  A load that was stopped resumes there, also in another application; with any
+other input, filter or cleaning step it starts afresh.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import retail
 from ..operators.constraints import (
@@ -33,16 +37,20 @@ from ..operators.constraints import (
 )
 from ..operators.hierarchy import accept_chains
 from ..operators.scan import assign_identity
-from ..session import delete_path, materialize, new_work_dir, path_exists, read_text_file, work_root, write_text_file
+from ..session import delete_path, materialize, new_work_dir, path_exists, read_text_file, state_root, write_text_file
 from ..sources.tables import read_table
 from ..spec import TableSpec, dependency_order
 
 QUARANTINE = "cuarentena"
 QUARANTINE_SCHEMA = "id BIGINT, reasons STRING, fila STRING, tabla STRING"
+# Ending of the name under which a table is written before it takes the place of the old one.
+NEW = "__nueva"
+# Parts of a plan whose rows or code its text does not show.
+_OPAQUE = re.compile(r"LocalRelation|RDD|Python|Pandas|Arrow|UDF|InMemoryRelation")
 
 
 class LoadStopped(RuntimeError):
-    """Raised when a load is asked to stop after publishing a given table."""
+    """Raised when a load is asked to stop after writing a given table."""
 
 
 # Staging folders created by this process; only these are removed when a load finishes.
@@ -136,8 +144,8 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, "tabla string, filas bigint")
 
 
-def _ensure_quarantine(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{QUARANTINE} ({QUARANTINE_SCHEMA}) "
+def _ensure_quarantine(spark: SparkSession, database: str, name: str = QUARANTINE) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{name} ({QUARANTINE_SCHEMA}) "
               f"USING parquet PARTITIONED BY (tabla)")
 
 
@@ -154,6 +162,18 @@ def _file_state(spark: SparkSession, files: list[str]) -> str:
     return ",".join(parts)
 
 
+def _plan_text(df: DataFrame) -> str:
+    """Filters, joins and expressions of a source as text that another application gives too; unique if it hides any."""
+    spark, option = df.sparkSession, "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "1000000")
+    try:
+        text = df._jdf.queryExecution().analyzed().canonicalized().toString()
+    finally:
+        spark.conf.set(option, before)
+    return uuid.uuid4().hex if _OPAQUE.search(text) else text
+
+
 def _fingerprint(sources: dict[str, DataFrame], names: list[str], database: str, on_error: str,
                  buckets: int | None = None) -> str:
     parts = [database, on_error, ",".join(names), str(buckets)]
@@ -161,13 +181,13 @@ def _fingerprint(sources: dict[str, DataFrame], names: list[str], database: str,
         df = sources[n]
         # Rows without files cannot be recognised later, so a load of them always starts afresh.
         state = _file_state(df.sparkSession, df.inputFiles()) or uuid.uuid4().hex
-        parts.append(f"{n}:{df.schema.json()}:{state}")
+        parts.append(f"{n}:{df.schema.json()}:{_plan_text(df)}:{state}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()
 
 
 def _state_path(spark: SparkSession, database: str, names: list[str]) -> str:
     tag = hashlib.sha1(",".join(names).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/tallo-load-state/{database}-{tag}.json"
+    return f"{state_root(spark)}/tallo-load-state/{database}-{tag}.json"
 
 
 def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], specs: list[TableSpec],
@@ -197,27 +217,46 @@ def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], specs: list
     return counts
 
 
-def _publish(spark: SparkSession, database: str, spec: TableSpec, staging: str, buckets: int | None = None) -> None:
-    staged = spark.read.parquet(f"{staging}/{spec.name}")
-    target = f"{_quote(database)}.{_quote(spec.name)}"
-    create_table(spark, database, spec, buckets)
+def _write_new(spark: SparkSession, database: str, spec: TableSpec, staging: str, quarantine: str,
+               buckets: int | None = None) -> None:
+    """Write the accepted rows under the hidden name and the rejected ones to their part of ``quarantine``."""
+    staged, hidden = spark.read.parquet(f"{staging}/{spec.name}"), replace(spec, name=spec.name + NEW)
+    target = f"{_quote(database)}.{_quote(hidden.name)}"
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    create_table(spark, database, hidden, buckets)
     valid = staged.where(F.size(ERRORS) == 0).select(*spec.column_names)
     if buckets and spec.bucket_by:
         # One file per bucket instead of one per task and bucket.
         valid = valid.repartition(int(buckets), spec.bucket_by)
     valid.write.insertInto(target, overwrite=True)
-    _ensure_quarantine(spark, database)
+    _ensure_quarantine(spark, database, quarantine)
     bad = staged.where(F.size(ERRORS) > 0).select(
         F.col(spec.key).cast("long").alias("id"), reasons().alias("reasons"),
         F.to_json(F.struct(*spec.column_names)).alias("fila"))
     view = f"_tallo_quarantine_{spec.name}"
     bad.createOrReplaceTempView(view)
     # Replaces this table's partition of the quarantine only.
-    spark.sql(f"INSERT OVERWRITE TABLE {_quote(database)}.{QUARANTINE} PARTITION (tabla = '{spec.name}') "
+    spark.sql(f"INSERT OVERWRITE TABLE {_quote(database)}.{quarantine} PARTITION (tabla = '{spec.name}') "
               f"SELECT id, reasons, fila FROM {view}")
     spark.catalog.dropTempView(view)
 
 
+def _switch(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Let the newly written tables take the place of the old ones; a table that was switched before is left alone."""
+    for name in names:
+        if spark.catalog.tableExists(f"{_quote(database)}.{_quote(name + NEW)}"):
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(database)}.{_quote(name)}")
+            spark.sql(f"ALTER TABLE {_quote(database)}.{_quote(name + NEW)} RENAME TO {_quote(database)}.{_quote(name)}")
+
+
+def _drop_others(spark: SparkSession, database: str, keep: list[str]) -> None:
+    """Drop everything in the database but the tables that are being replaced."""
+    for t in spark.catalog.listTables(database):
+        if not t.isTemporary and t.name.removesuffix(NEW) not in keep:
+            kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {_quote(database)}.{_quote(t.name)}")
+
+
 def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: str = "vivero",
                 on_error: str = "quarantine", publish: list[str] | None = None, reset: bool = True,
                 specs: tuple[TableSpec, ...] = retail.TABLES, stop_after: str | None = None,
@@ -226,11 +265,11 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
 
     ``sources`` holds a DataFrame per table to check (parents of published
     tables must be among them).  ``publish`` names the tables to write (all
-    by default); ``reset`` drops and recreates the database first.  With
+    by default); ``reset`` renews the whole database, so that it holds nothing else.  With
     ``on_error='fail'`` nothing is written when any row is rejected.  When a
     previous run with the same inputs stopped part-way, the load resumes: the
-    staged checks are reused and already published tables are not written
-    again.  ``stop_after`` stops the run after publishing that table.
+    staged checks are reused and tables that were written are not written
+    again.  ``stop_after`` stops the run once that table is written; readers still see the old tables then.
     ``buckets`` stores the tables whose spec names a ``bucket_by`` column
     (orders and order lines, by order) in that many buckets.
     """
@@ -242,11 +281,11 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
     state_path = _state_path(spark, database, names)
     fingerprint = _fingerprint(sources, names, database, on_error, buckets)
     state = json.loads(read_text_file(spark, state_path) or "{}")
-    if state.get("fingerprint") != fingerprint or state.get("status") == "done":
+    if state.get("fingerprint") != fingerprint or state.get("status") == "done" or not path_exists(spark, state["staging"]):
         staging = new_work_dir(spark, "tallo-load-staging")
         _CREATED_STAGING.add(staging)
         counts = stage_tables(spark, sources, chosen, staging)
-        state = {"fingerprint": fingerprint, "staging": staging, "status": "staged", "published": [],
+        state = {"fingerprint": fingerprint, "staging": staging, "status": "staged", "written": [],
                  "counts": {k: list(v) for k, v in counts.items()}}
         write_text_file(spark, state_path, json.dumps(state))
     counts = {k: tuple(v) for k, v in state["counts"].items()}
@@ -256,19 +295,28 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: st
         _finish(spark, state, state_path)
         return report
     by_name = {s.name: s for s in chosen}
-    if not state["published"]:
-        if reset:
-            reset_database(spark, database, specs, buckets)
-        else:
-            create_database(spark, database)
+    create_database(spark, database)
+    quarantine = QUARANTINE + NEW if reset else QUARANTINE
+    switching = state["status"] == "switching"
     for name in publish:
-        if name in state["published"]:
+        # The catalog decides too: one that lives with its application has forgotten what a stopped load wrote.
+        there = [spark.catalog.tableExists(f"{_quote(database)}.{_quote(n)}") for n in (name + NEW, name)]
+        if name in state["written"] and (there[0] or (switching and there[1])):
             continue
-        _publish(spark, database, by_name[name], state["staging"], buckets)
-        state["published"].append(name)
+        _write_new(spark, database, by_name[name], state["staging"], quarantine, buckets)
+        state["written"].append(name)
         write_text_file(spark, state_path, json.dumps(state))
         if stop_after == name:
-            raise LoadStopped(f"stopped after publishing {name}")
+            raise LoadStopped(f"stopped after writing {name}")
+    state["status"] = "switching"
+    write_text_file(spark, state_path, json.dumps(state))
+    if reset:
+        _drop_others(spark, database, [*publish, QUARANTINE])
+    _switch(spark, database, [*publish, QUARANTINE] if reset else publish)
+    if reset:
+        spark.catalog.setCurrentDatabase(database)
+        for spec in specs:
+            create_table(spark, database, spec, buckets)
     _finish(spark, state, state_path)
     return report
 
@@ -406,10 +454,6 @@ FROM pedido
 """
 
 
-def declared_types() -> dict[str, T.StructType]:
-    return {s.name: s.schema() for s in retail.TABLES}
-
-
 def quarantine_summary(spark: SparkSession, database: str = "vivero") -> DataFrame:
     """Rejected rows per table and rule code in a loaded database: tabla, regla, filas."""
     q = spark.table(f"{_quote(database)}.{QUARANTINE}")

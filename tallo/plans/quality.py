@@ -346,7 +346,7 @@ def clean_product_text(producto: DataFrame) -> DataFrame:
     return producto.select("id_producto", clean_expr("nombre").alias("nombre"), clean_expr("descripcion").alias("descripcion"))
 
 
-_CLEAN_SQL = r"""nullif(trim(regexp_replace(replace(replace({c}, '\"', '"'), '\r\n', ' '), '[ \t\r\n]+', ' ', 'g')), '')"""
+_CLEAN_SQL = r"""nullif(trim(regexp_replace(replace(regexp_replace({c}, '\\+"', '"', 'g'), '\r\n', ' '), '[ \t\r\n]+', ' ', 'g')), '')"""
 CLEAN_TEXT_SQL = ("SELECT id_producto, " + _CLEAN_SQL.format(c="nombre") + " AS nombre, "
                   + _CLEAN_SQL.format(c="descripcion") + " AS descripcion FROM producto")
 

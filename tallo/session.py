@@ -45,6 +45,12 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def state_root(spark: SparkSession) -> str:
+    """Shared folder for what a later application must find again; the checkpoint folder is new in every application."""
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tallo_state").rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -47,7 +47,7 @@ def test_load_is_repeatable_and_resumes(spark, small):
     snapshot = {n: spark.table(f"rt_db.{n}").count() for n in retail.TABLE_NAMES}
     with pytest.raises(LoadStopped):
         load_tables(spark, small, "rt_db2", stop_after="cliente")
-    assert spark.catalog.tableExists("rt_db2.cliente")
+    assert not spark.catalog.tableExists("rt_db2.cliente")  # nobody sees half a load
     resumed = sorted(tuple(r) for r in load_tables(spark, small, "rt_db2").collect())
     assert resumed == first
     assert {n: spark.table(f"rt_db2.{n}").count() for n in retail.TABLE_NAMES} == snapshot
