@@ -43,40 +43,32 @@ def name_key(col: Column | str) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
-def _cp1252_high_half() -> list[tuple[int, str]]:
-    """Characters of Windows-1252 bytes 0x80..0xBF (undefined bytes map to the C1 control)."""
-    out = []
-    for b in range(0x80, 0xC0):
-        try:
-            ch = bytes([b]).decode("cp1252")
-        except UnicodeDecodeError:
-            ch = chr(b)
-        out.append((b, ch))
-    return out
+def _cp1252_high_half() -> str:
+    """Characters of the Windows-1252 bytes 0x80 to 0xBF in order (undefined bytes map to the C1 control)."""
+    return "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(0x80, 0xC0))
 
 
 def repair_double_utf8(col: Column | str) -> Column:
     """Undo one round of UTF-8 bytes misread as Windows-1252, in one left-to-right pass.
 
-    'Ã' followed by the character of Windows-1252 byte b (0x80..0xBF) becomes
-    chr(0x40 + b); 'Â' followed by U+00A0..U+00BF becomes that character.  The
-    pairs never overlap in the input, so replacing them pair by pair equals a
-    single pass as long as no replacement can form a pair that a later step
-    would replace: pairs that produce 'Â' and 'Ã' go last, and 'Â' pairs come
-    after the other 'Ã' pairs.
+    'Ã' followed by the character of Windows-1252 byte b (0x80..0xBF) becomes chr(0x40 + b); 'Â' followed by
+    U+00A0..U+00BF becomes that character.  No pair reaches over an 'Ã', so the text is repaired piece by piece between
+    these.
     """
-    c = _c(col)
-    late = {}
-    for b, ch in _cp1252_high_half():
-        target = chr(0x40 + b)
-        if target in ("Â", "Ã"):
-            late[target] = ch
-            continue
-        c = F.replace(c, F.lit("Ã" + ch), F.lit(target))
-    c = F.regexp_replace(c, "Â([\u00a0-\u00bf])", "$1")
-    c = F.replace(c, F.lit("Ã" + late["Â"]), F.lit("Â"))
-    c = F.replace(c, F.lit("Ã" + late["Ã"]), F.lit("Ã"))
-    return c
+    misread, right = _cp1252_high_half(), "".join(chr(0x40 + b) for b in range(0x80, 0xC0))
+
+    def drop_marks(text: Column) -> Column:
+        return F.regexp_replace(text, "Â([\u00a0-\u00bf])", "$1")
+
+    def repair(piece: Column) -> Column:
+        first, rest = F.substring(piece, 1, 1), F.substring(piece, F.lit(2), F.char_length(piece))
+        pair = (first != "") & F.contains(F.lit(misread), first)
+        return F.when(pair, F.concat(F.translate(first, misread, right), drop_marks(rest))).otherwise(
+            F.concat(F.lit("Ã"), drop_marks(piece)))
+
+    pieces = F.split(_c(col), "Ã")
+    later = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), repair)
+    return F.concat(drop_marks(F.element_at(pieces, 1)), F.array_join(later, ""))
 
 
 def has_mojibake(col: Column | str) -> Column:

@@ -257,6 +257,15 @@ def _drop_others(spark: SparkSession, database: str, keep: list[str]) -> None:
             spark.sql(f"DROP {kind} IF EXISTS {_quote(database)}.{_quote(t.name)}")
 
 
+def publish_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
+    """Write tables to a database, all under hidden names first, then let them take the place of the old ones."""
+    create_database(spark, database)
+    for name, df in tables.items():
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(database)}.{_quote(name + NEW)}")
+        df.write.format("parquet").saveAsTable(f"{_quote(database)}.{_quote(name + NEW)}")
+    _switch(spark, database, list(tables))
+
+
 def load_tables(spark: SparkSession, sources: dict[str, DataFrame], database: str = "vivero",
                 on_error: str = "quarantine", publish: list[str] | None = None, reset: bool = True,
                 specs: tuple[TableSpec, ...] = retail.TABLES, stop_after: str | None = None,
