@@ -35,7 +35,7 @@ def _batch_name(lines: DataFrame) -> str:
     return f"{row.n}_{row.h or 0}"
 
 
-def _highest_id(spark: SparkSession, database: str, spec: TableSpec) -> int:
+def highest_id(spark: SparkSession, database: str, spec: TableSpec) -> int:
     """The highest id given to a row of the table so far, rejected rows included; 0 if there is none."""
     ids = [spark.table(f"{database}.{spec.name}").agg(F.max(spec.key).alias("id"))]
     if spark.catalog.tableExists(f"{database}.{QUARANTINE}"):
@@ -48,7 +48,7 @@ def _highest_id(spark: SparkSession, database: str, spec: TableSpec) -> int:
 def _judge(spark: SparkSession, lines: DataFrame, database: str, spec: TableSpec) -> DataFrame:
     """Every line of the batch with its new id, its typed values and the rules it breaks."""
     numbered = materialize(assign_identity(read_insert_dump(lines), spec.key, ["archivo", "linea"],
-                                           seed=_highest_id(spark, database, spec) + 1))
+                                           seed=highest_id(spark, database, spec) + 1))
     typed = check_length(typed_rows(numbered, spec, keep=(spec.key,)), spec.limits)
     for fk in spec.parent_keys:
         parents = spark.table(f"{database}.{fk.parent}").select(fk.parent_key)
