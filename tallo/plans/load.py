@@ -60,30 +60,40 @@ _CREATED_STAGING: set[str] = set()
 # ---------------------------------------------------------------- validation
 
 
-def validate_table(df: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
+def validate_table(df: DataFrame, spec: TableSpec, parent_keys: dict[str, DataFrame],
+                   stored: DataFrame | None = None) -> DataFrame:
     """The table's declared columns plus ``_errors``: every rule each row breaks.
 
     Columns the source omits take their declared defaults and present ones
     are cast to the declared types.  ``parent_keys`` maps each foreign-key
     column to the accepted keys of its parent (see :func:`key_set`).  A self reference is checked last: the
     parent must be null, the row itself, or an accepted row with a smaller key.
+    ``stored`` holds the table's rows so far: their keys are taken, and they count as accepted parents.
     """
     out = apply_defaults(df, spec)
     out = check_not_null(out, spec.required)
     out = check_length(out, spec.limits)
     out = check_primary_key(out, spec.key)
+    if stored is not None:
+        taken = stored.select(spec.key, F.lit(True).alias("_taken"))
+        out = add_errors(out.join(taken, spec.key, "left"), [(F.col("_taken"), f"pk:{spec.key}")]).drop("_taken")
     for fk in spec.parent_keys:
         out = check_foreign_key(out, fk.column, parent_keys[fk.column])
     ref = spec.self_reference
     if ref is not None:
-        out = _check_self_reference(out, spec.key, ref.column)
+        out = _check_self_reference(out, spec.key, ref.column, stored)
     return out
 
 
-def _check_self_reference(df: DataFrame, key: str, parent: str) -> DataFrame:
+def _check_self_reference(df: DataFrame, key: str, parent: str, stored: DataFrame | None = None) -> DataFrame:
     pk_code = f"pk:{key}"
     winners = df.where(~F.array_contains(ERRORS, pk_code) & F.col(key).isNotNull()) \
         .select(key, parent, (F.size(ERRORS) == 0).alias("_good"))
+    if stored is not None:
+        # Only stored rows that a new one names are needed; their own chains were accepted before.
+        named = winners.select(F.col(parent).alias(key)).distinct()
+        winners = winners.unionByName(stored.select(key).join(named, key, "left_semi").select(
+            key, F.lit(None).cast("long").alias(parent), F.lit(True).alias("_good")))
     chains = accept_chains(winners, key, parent, "_good").select(key, "_parent_status")
     joined = df.join(chains, key, "left")
     bad_parent = F.coalesce(F.col("_parent_status"), F.lit("ok")) != "ok"
