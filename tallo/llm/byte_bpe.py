@@ -108,8 +108,11 @@ def _encode_chunks(ranks: bytes, overlap: int) -> Callable[[pa.Array], pa.Array]
 
 def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", ids_column: str = "ids",
            chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
-    """Add the token ids of each text as an array of int.  Null and empty texts have no tokens; all rows stay."""
-    ranks = read_ranks(ranks_path)
+    """Add the token ids of each text as an array of int.  Null and empty texts have no tokens; all rows stay.
+
+    A column that is named ``ids_column`` already is replaced.
+    """
+    ranks, docs = read_ranks(ranks_path), docs.drop(ids_column)
     whole = F.arrow_udf(_encode_texts(ranks), "array<int>")
     is_long = F.coalesce(F.length(text_column) > chunk_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(ids_column, whole(text_column))

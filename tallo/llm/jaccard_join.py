@@ -337,8 +337,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each group; rows with a null id all stay."""
     groups = near_duplicates(docs, id_column, text_column)
-    rest = groups.where(F.col("component_id") != F.col(id_column)).select(F.col(id_column).alias("_id")).distinct()
-    return docs.join(rest, F.col(id_column) == F.col("_id"), "left_anti")
+    rest = groups.where(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
+    return docs.alias("all").join(rest.alias("rest"), F.col(f"all.{id_column}") == F.col(f"rest.{id_column}"), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
