@@ -63,7 +63,8 @@ def _lowest(values: np.ndarray, span: int) -> np.ndarray:
 def anchored_runs(texts: Texts, width: int = WIDTH, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
     """Runs of consecutive strings with one anchor, as stretches of text of ``width`` to twice as many bytes.
 
-    Gives the hashes of anchor (48 bits) and stretch (56 bits), the index of the text, and the stretch's start and end.
+    Gives the hashes of anchor (48 bits) and stretch (47 bits, above 16 zeros, which compress well next to those of the
+    anchor), the index of the text, and the stretch's start and end.
     """
     nothing = (np.zeros(0, np.int64),) * 5
     if len(texts.data) < width:
@@ -80,7 +81,7 @@ def anchored_runs(texts: Texts, width: int = WIDTH, anchor: int = ANCHOR) -> tup
     first = np.flatnonzero((np.arange(len(at)) - opened) % width == 0)
     start, end = at[first], at[np.append(first[1:], len(at)) - 1] + width
     return ((lowest[first] >> np.uint64(16)).astype(np.int64),
-            (_stretch_hashes(texts.data, start, end, width) >> np.uint64(8)).astype(np.int64), text[first], start, end)
+            (_stretch_hashes(texts.data, start, end, width) >> np.uint64(17)).astype(np.int64) << 16, text[first], start, end)
 
 
 def _stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
@@ -98,8 +99,8 @@ def _list_anchors(width: int, total: int):
             docs = batch.column("doc").to_numpy()
             for first, _, texts in _pieces(Texts.of(batch.column("text")), width):
                 anchor, stretch, text, _, _ = anchored_runs(texts, width)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor >> cut), pa.array(stretch), pa.array(docs[first + text])],
-                                                 ["anchor", "stretch", "doc"])
+                yield pa.RecordBatch.from_arrays([pa.array(stretch), pa.array(anchor >> cut), pa.array(docs[first + text])],
+                                                 ["stretch", "anchor", "doc"])
 
     return listed
 
@@ -107,7 +108,7 @@ def _list_anchors(width: int, total: int):
 def _common_anchors(docs: DataFrame, total: int, width: int) -> DataFrame:
     """Anchors that a large share of the documents hold, and over how many shards to deal each: a short list."""
     sample = docs.sample(min(1.0, SAMPLE / max(total, 1)), seed=11)
-    seen = sample.mapInArrow(_list_anchors(width, total), "anchor long, stretch long, doc long").groupBy("anchor").agg(
+    seen = sample.mapInArrow(_list_anchors(width, total), "stretch long, anchor long, doc long").groupBy("anchor").agg(
         F.count("*").alias("n"))
     share = F.col("n") / min(SAMPLE, max(total, 1))
     shards = F.ceil(share * total / SHARD_ROWS).cast("int")
@@ -117,15 +118,15 @@ def _common_anchors(docs: DataFrame, total: int, width: int) -> DataFrame:
 def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
     """For every document its stretches around anchors that another one holds too, in two lists.
 
-    ``shared`` has twice the hash of each stretch, plus one if a smaller document has the same stretch.  ``dealt`` has
+    ``shared`` has the hash of each stretch, plus one if a smaller document has the same stretch.  ``dealt`` has
     those that must be compared while other shards compare text around the same anchor too, with their shard.
     """
     common = F.broadcast(_common_anchors(docs, total, width))
     # A common anchor counts as several: one below zero for each of its shards.
     share = F.xxhash64("anchor", F.pmod(F.xxhash64("doc"), F.col("shards")))
-    rows = docs.mapInArrow(_list_anchors(width, total), "anchor long, stretch long, doc long").join(common, "anchor", "left") \
-        .select(F.when(F.col("shards").isNull(), F.col("anchor")).otherwise(-1 - F.pmod(share, F.lit(1 << 48)))
-                .alias("near"), "stretch", "doc").repartition("near")
+    rows = docs.mapInArrow(_list_anchors(width, total), "stretch long, anchor long, doc long").join(common, "anchor", "left") \
+        .select("stretch", F.when(F.col("shards").isNull(), F.col("anchor")).otherwise(-1 - F.pmod(share, F.lit(1 << 48)))
+                .alias("near"), "doc").repartition("near")
     dealt, late = F.col("near") < 0, F.col("doc") > F.col("holder")
     near = Window.partitionBy("near")
     counted = rows.withColumn("holder", F.min("doc").over(Window.partitionBy("near", "stretch"))).withColumns({
@@ -134,7 +135,7 @@ def _shared_stretches(docs: DataFrame, total: int, width: int) -> DataFrame:
     shard = F.when(dealt, F.pmod("near", F.lit(1 << 30))).otherwise(0) + F.pmod(F.xxhash64("doc", F.lit(1)), more)
     several = ~late & (dealt | (more > 1))
     return counted.where(late | dealt | (F.col("low") < F.col("high"))).groupBy("doc").agg(
-        F.collect_set(F.col("stretch") * 2 + late.cast("int")).alias("shared"),
+        F.collect_set(F.col("stretch") + late.cast("int")).alias("shared"),
         F.collect_set(F.when(several, F.struct("stretch", (shard + 1).cast("long").alias("place")))).alias("dealt"))
 
 
@@ -154,7 +155,7 @@ def _cut_stretches(width: int):
             dealt.values = dealt.values.field("stretch")
             for first, offset, texts in _pieces(Texts.of(batch.column("text")), width):
                 anchor, stretch, text, start, end = anchored_runs(texts, width)
-                row = shared.look_up(first, len(texts), text, stretch, lambda v: v >> 1)
+                row = shared.look_up(first, len(texts), text, stretch, lambda v: v & -2)
                 found = np.flatnonzero(row >= 0)
                 again = known[row[found]] % 2 == 1
                 anchor, stretch, text, start, end = (x[found] for x in (anchor, stretch, text, start, end))
