@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import free_shuffles, materialize
 
 
 def canonical_keys(df: DataFrame, key: str, match_on: list[str], canonical: str = "id_canonico") -> DataFrame:
@@ -69,6 +69,7 @@ def connected_components(memberships: DataFrame, item: str, key: str, max_rounds
         shortcut = materialize(shortcut)
         changed = shortcut.join(labels.withColumnRenamed("_l", "_old"), "_i").where(F.col("_l") != F.col("_old")).count()
         labels = shortcut
+        free_shuffles(memberships.sparkSession)
         if changed == 0:
             return labels.select(F.col("_i").alias(item), F.col("_l").alias("label"))
     raise RuntimeError("connected components did not converge")

@@ -62,6 +62,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so once the JVM has collected the objects that stand for them, by default every 30 minutes.  A job of
+    many short rounds, each cut off by a checkpoint, would fill the executors' disks before that.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder this library created itself during the run."""
     jvm = spark.sparkContext._jvm
