@@ -8,9 +8,9 @@ a document; a document near the edge of a band also gets the sketch of the band
 
 Most links are found cheaply: in a group that shares a sketch word, each document is compared with the first one and
 with its neighbour by size, first inside a slice of the input, then between slices.  Groups whose members are not yet
-all connected are then searched completely.  There every document carries one parity bit for each of SIGNATURE_BITS
+all connected are then searched completely, large ones in blocks, every two of which meet in a task of their own.  There every document carries one parity bit for each of SIGNATURE_BITS
 parts of its shingles; two sets differ in at least as many shingles as bits, so most pairs are ruled out for certain
-without their texts.  What remains forms small clusters, whose texts meet in one place.  Every candidate is checked
+without their texts.  What remains forms clusters, whose texts meet in blocks as well.  Every candidate is checked
 exactly on whole shingle sets before it counts as a link, and a pair is left out only when other links connect it.
 """
 
@@ -25,15 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.dedup import connected_components
-from ..session import materialize
+from ..session import free_shuffles, materialize
 from ..sources.tables import read_table
 from .textarrays import Texts, find_words, hash_windows, hash_words, mix
 
 UNIT_BYTES = 8 << 20  # text whose documents are compared with each other before the shuffle
 SMALL_BANDS = 5  # documents below 2**SMALL_BANDS shingles are keyed by pairs of sketch words
 EXPECTED_WORDS = 15  # sketch words that a pair just at the threshold shares on average
-BROADCAST_IDS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 MEMBERS_PER_TASK_GROUP = 256
+BLOCK_SIGNATURES, BLOCK_TEXTS = 8_192, 1_024  # documents of one group that a task compares with as many others
 SIGNATURE_BITS = 1024
 _LOW = np.uint64((1 << 48) - 1)
 _ROWS = "kind int, key long, doc long, other long, n int, bits binary"
@@ -204,18 +205,35 @@ def _check_pairs(size: int, threshold: float):
     return run
 
 
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows with the text of the document ``doc`` of each; where the rows are few, no text is shuffled."""
+    rows = materialize(rows)
+    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "doc")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
     """The pairs (hub, doc) whose documents are linked; the texts of few documents move, those of popular hubs in parts."""
     parts = pairs.groupBy("hub").agg((F.count("*") / MEMBERS_PER_TASK_GROUP).cast("int").alias("parts"))
     members = pairs.join(parts, "hub").select("hub", F.expr("pmod(hash(doc), parts + 1)").alias("part"), "doc")
     needed = members.unionByName(members.select("hub", "part", F.col("hub").alias("doc")).distinct())
-    ids = materialize(needed.select("doc").distinct())
-    texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
-    rows = needed.join(texts, "doc").withColumn("member", F.col("hub") != F.col("doc"))
+    rows = _with_texts(needed, docs).withColumn("member", F.col("hub") != F.col("doc"))
     return (rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "member").select("hub", "doc", "text")
             .mapInArrow(_check_pairs(size, threshold), "doc long, other long"))
 
 
+def _in_blocks(rows: DataFrame, group: str, block: int) -> DataFrame:
+    """Deal the documents of large groups into blocks, and bring every two blocks together under a ``group`` of their own.
+
+    ``rows`` hold the size of their group in ``members``.  The column ``side`` tells the two blocks apart.
+    """
+    blocks = f"cast(ceil(members / {block}) as int)"
+    return rows.withColumn("side", F.expr(f"pmod(hash(doc), {blocks})")) \
+        .withColumn("other_side", F.explode(F.expr(f"sequence(0, {blocks} - 1)"))) \
+        .withColumn(group, F.when(F.col("members") <= block, F.col(group)).otherwise(
+            F.xxhash64(group, F.least("side", "other_side"), F.greatest("side", "other_side")))) \
+        .drop("other_side", "members")
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each value of the first column, which come together, as one table."""
     held: list[pa.RecordBatch] = []
@@ -231,10 +249,15 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _sides(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The side of every document, and the side that it is compared with: the other one if there are two."""
+    return side, side.min() + side.max() - side
+
+
 def _possible_pairs(threshold: float):
     """Links that connect all documents of a group which may be similar though they have different labels.
 
-    Rows are (key, doc, label, n, bits), sorted by key and n.
+    Rows are (key, doc, label, n, bits, side), sorted by key and n.
     """
     share = (1 - threshold) / (1 + threshold)  # of both sizes together, the most that linked sets differ in
 
@@ -243,10 +266,13 @@ def _possible_pairs(threshold: float):
         for rows in _groups(batches):
             doc, label, n = (rows.column(k).to_numpy() for k in (1, 2, 3))
             bits = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint64).reshape(len(doc), -1)
+            side, partner = _sides(rows.column(5).to_numpy())
             ends = np.searchsorted(n, n / threshold + 1e-6, "right")
             cluster = np.arange(len(doc))
             for i in range(len(doc) - 1):
-                j = i + 1 + np.flatnonzero((label[i + 1:ends[i]] != label[i]) & (cluster[i + 1:ends[i]] != cluster[i]))
+                after = slice(i + 1, ends[i])
+                j = i + 1 + np.flatnonzero(
+                    (label[after] != label[i]) & (cluster[after] != cluster[i]) & (partner[after] == side[i]))
                 if len(j):
                     differ = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
                     j = j[differ <= share * (n[j] + n[i]) + 1e-6]
@@ -261,18 +287,20 @@ def _possible_pairs(threshold: float):
 
 
 def _link_clusters(size: int, threshold: float):
-    """Compare all documents of a cluster that no link connects yet; rows are (cluster, doc, label, text)."""
+    """Compare all documents of a cluster that no link connects yet; rows are (cluster, doc, label, side, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
             doc, label, sets = rows.column(1).to_numpy(), rows.column(2).to_numpy().copy(), []
-            for chunk in rows.column(3).chunks:
+            side, partner = _sides(rows.column(3).to_numpy())
+            for chunk in rows.column(4).chunks:
                 for _, texts in Texts.of(chunk).slices():
                     own, bounds = shingle_sets(texts, size)
                     sets += [own[a:b].copy() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             n, found = np.array([len(s) for s in sets]), []
             for i in range(len(doc) - 1):
                 fits = np.minimum(n[i + 1:], n[i]) >= threshold * np.maximum(n[i + 1:], n[i]) - 1e-9
-                for j in (i + 1 + np.flatnonzero(fits & (label[i + 1:] != label[i]))).tolist():
+                fits &= (label[i + 1:] != label[i]) & (partner[i + 1:] == side[i])
+                for j in (i + 1 + np.flatnonzero(fits)).tolist():
                     if label[i] != label[j] and n[i] and _linked(sets[i], sets[j], threshold):
                         found.append((doc[i], doc[j]))
                         label[label == label[j]] = label[i]
@@ -290,17 +318,17 @@ def _components(links: DataFrame) -> DataFrame:
 def _remaining_links(found: DataFrame, groups: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
     """Links between documents that share a sketch word but are in different ``groups`` so far."""
     members = found.where("kind = 0").select("key", F.explode(F.array("doc", "hub_doc")).alias("doc")).distinct()
-    of_key = Window.partitionBy("key")
-    members = members.join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc")) \
-        .withColumns({"low": F.min("label").over(of_key), "high": F.max("label").over(of_key)}).where("low < high")
-    rows = members.join(found.where("kind = 2").select("doc", "n", "bits"), "doc").select("key", "doc", "label", "n", "bits")
+    members = members.join(groups, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
+    open_keys = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
+    members = _in_blocks(members.join(open_keys.where("low < high").select("key", "members"), "key"), "key", BLOCK_SIGNATURES)
+    rows = members.join(found.where("kind = 2").select("doc", "n", "bits"), "doc").select("key", "doc", "label", "n", "bits", "side")
     possible = materialize(rows.repartition("key").sortWithinPartitions("key", "n")
                            .mapInArrow(_possible_pairs(threshold), "doc long, other long").distinct())
-    clusters = _components(possible).withColumnRenamed("label", "cluster").join(groups, "doc", "left")
-    ids = materialize(clusters.select("cluster", "doc", F.coalesce("label", "doc").alias("label")))
-    texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc")
-    return texts.select("cluster", "doc", "label", "text").repartition("cluster").sortWithinPartitions("cluster", "doc") \
-        .mapInArrow(_link_clusters(size, threshold), "doc long, other long")
+    clusters = _components(possible).withColumnRenamed("label", "cluster")
+    clusters = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster").join(groups, "doc", "left") \
+        .select("cluster", "doc", F.coalesce("label", "doc").alias("label"), "members")
+    return _with_texts(_in_blocks(clusters, "cluster", BLOCK_TEXTS), docs).select("cluster", "doc", "label", "side", "text") \
+        .repartition("cluster").sortWithinPartitions("cluster", "doc").mapInArrow(_link_clusters(size, threshold), "doc long, other long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5,
@@ -325,6 +353,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for k in ("hub", "near")])).alias("p")).select("p.*").where("fits and hub <> doc").select("hub", "doc").distinct()
     links = materialize(found.where("kind = 1").select("doc", "other").unionByName(
         _verified(materialize(tried), docs, shingle, threshold)))
+    free_shuffles(docs.sparkSession)
     groups = _components(links)
     more = materialize(_remaining_links(found, groups, docs, shingle, threshold))
     if not more.isEmpty():

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tallo.llm import jaccard_join
 from tallo.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from tallo.llm.line_dedup import remove_repeated_lines
 
@@ -61,7 +62,12 @@ def test_near_duplicates_equal_brute_force(spark, seed):
     assert {r.doc_id for r in kept.collect()} == {*expected.values(), None}
 
 
-def test_large_group_of_edited_copies_is_connected_completely(spark):
+@pytest.mark.parametrize("block", [None, 70])
+def test_large_group_of_edited_copies_is_connected_completely(spark, monkeypatch, block):
+    """Also when the group is compared in many small blocks."""
+    if block:
+        monkeypatch.setattr(jaccard_join, "BLOCK_SIGNATURES", block)
+        monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block // 2)
     rng = random.Random(7)
     base, rows = [f"w{i}" for i in range(204)], []
     for i in range(600):
