@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,18 @@ from ..functions.money import line_amount
 from ..functions.status import not_rejected
 
 LINE_COLUMNS = ["id_detalle_pedido", "id_pedido", "id_producto", "cantidad", "precio_unidad"]
+LINES_PER_TASK = 500_000  # a task that de-duplicates, joins and sums lines needs some 500 bytes for each
+
+
+def by_order(lines: DataFrame) -> DataFrame:
+    """Order lines hash-partitioned by order, into more parts the more lines there are.
+
+    With a fixed number of parts the memory of each task would grow with the table.
+    """
+    parts = math.ceil(lines.count() / LINES_PER_TASK)
+    if parts <= 1:
+        return lines.repartition("id_pedido")
+    return lines.repartition(max(parts, lines.sparkSession.sparkContext.defaultParallelism), "id_pedido")
 
 
 def unique_lines(detalle: DataFrame, clustered: bool = False) -> DataFrame:
@@ -22,7 +36,7 @@ def unique_lines(detalle: DataFrame, clustered: bool = False) -> DataFrame:
     """
     lines = detalle.select(*LINE_COLUMNS)
     if not clustered:
-        lines = lines.repartition("id_pedido")
+        lines = by_order(lines)
     return lines.dropDuplicates(["id_pedido", "id_detalle_pedido"]).withColumn("importe", line_amount())
 
 

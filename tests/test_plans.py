@@ -6,8 +6,9 @@ import os
 
 import pytest
 from conftest import data_root
+from pyspark.sql import functions as F
 
-from tallo.plans import analytics, quality, relations, reports
+from tallo.plans import analytics, quality, relations, reports, sales
 
 SMALL = os.path.join(data_root(), "sf0.001")
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -44,3 +45,13 @@ def test_filters_reach_the_scan(spark):
     plan = _plan(reports.late_deliveries_job(spark, SMALL))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull(fecha_entrega), IsNotNull(fecha_esperada)" in scan
+
+
+def test_order_lines_are_dealt_into_more_parts_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100)
+    lines = spark.range(5_000).selectExpr(
+        "id as id_detalle_pedido", "id div 3 as id_pedido", "id % 7 as id_producto", "1 as cantidad",
+        "cast(2 as decimal(15,2)) as precio_unidad")
+    dealt = sales.unique_lines(lines.union(lines))
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 200
