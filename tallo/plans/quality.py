@@ -18,7 +18,7 @@ from ..functions.sizes import size_bounds
 from ..functions.status import canonical, status_is
 from ..functions.text import clean_text as clean_expr
 from ..functions.text import has_mojibake, repair_double_utf8
-from ..operators.constraints import ERRORS, apply_defaults, check_rules, length_violations
+from ..operators.constraints import ERRORS, apply_defaults, check_rules, length_violations, orphans
 from ..operators.hierarchy import accept_chains
 from ..operators.scan import assign_identity, ordered_scan
 from ..operators.standardize import standardize_values
@@ -117,14 +117,11 @@ def check_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_parents(child: DataFrame, child_id: str, checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Child rows whose non-null reference matches no parent: child id, columna, valor.
 
-    ``checks`` lists (child column, parent table, parent key).  Each check is
-    an anti join against the distinct parent keys.
+    ``checks`` lists (child column, parent table, parent key).
     """
     parts = []
     for column, parent, parent_key in checks:
-        keys = parent.select(F.col(parent_key).alias(column)).distinct()
-        orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        parts.append(orphans.select(child_id, F.lit(column).alias("columna"), F.col(column).cast("long").alias("valor")))
+        parts.append(orphans(child, column, parent, parent_key).select(child_id, F.lit(column).alias("columna"), F.col(column).cast("long").alias("valor")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -55,3 +55,11 @@ def test_order_lines_are_dealt_into_more_parts_when_there_are_more(spark, monkey
     dealt = sales.unique_lines(lines.union(lines))
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5_000 and max(sizes) <= 200
+
+
+def test_missing_parents_leave_the_child_rows_where_they_are(spark):
+    child = spark.createDataFrame([(1, 5), (2, 6), (2, 6), (3, None), (4, 7)], "id long, parent long")
+    parent = spark.createDataFrame([(5,), (5,), (None,)], "key long")
+    found = quality.missing_parents(child, "id", [("parent", parent, "key")])
+    assert "hashpartitioning" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [(2, "parent", 6), (2, "parent", 6), (4, "parent", 7)]
