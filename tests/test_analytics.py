@@ -10,7 +10,9 @@ from decimal import Decimal
 
 from conftest import data_root
 from oracle import duck_rows
+from pyspark.sql import functions as F
 
+from tallo.operators.dedup import connected_components
 from tallo.plans.analytics import (
     approx_distinct_customers_per_product_job,
     approx_order_value_quantiles_job,
@@ -173,3 +175,12 @@ def test_clusters_on_the_tables_match_union_find(spark):
         df = read_table(spark, d, "cliente")
         got = {r.id_cliente: (r.id_grupo, r.tamano) for r in customer_duplicate_clusters(df).collect()}
         assert got == _union_find_clusters([r.asDict() for r in df.collect()])
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, capsys):
+    """Every item is linked with the next one only, under keys in no order; no round makes the estimated size longer."""
+    links = spark.range(3000).select(F.explode(F.array("id", F.col("id") + 1)).alias("i"), F.col("id").alias("k"))
+    found = connected_components(links.select(F.xxhash64("i").alias("i"), "k"), "i", "k", max_rounds=14)
+    found.explain("cost")
+    assert max(map(len, capsys.readouterr().out.splitlines())) < 1000
+    assert [r.n for r in found.groupBy("label").agg(F.count("*").alias("n")).collect()] == [3001]
