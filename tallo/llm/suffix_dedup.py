@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .textarrays import SLICE_BYTES, Texts, cut_bytes, mix, rolling_hashes
+from .textarrays import SLICE_BYTES, Texts, cut_bytes, hashes_at, mix, rolling_hashes, running_sums
 
 WIDTH = 50
 ANCHOR = 16
@@ -70,24 +70,30 @@ def anchored_runs(texts: Texts, width: int = WIDTH, anchor: int = ANCHOR) -> tup
     if len(texts.data) < width:
         return nothing
     lowest = _lowest(rolling_hashes(texts.data, anchor), width - anchor + 1)
-    text = np.repeat(np.arange(len(texts)), np.diff(np.append(texts.starts, len(texts.data))))[: len(lowest)]
-    at = np.flatnonzero(np.arange(width, len(lowest) + width) <= texts.ends[text])
-    if not len(at):
+    held = np.flatnonzero(texts.ends - texts.starts >= width)
+    if not len(held):
         return nothing
-    lowest, text = lowest[at], text[at]
-    new = np.ones(len(at), bool)
-    new[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])
-    opened = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
-    first = np.flatnonzero((np.arange(len(at)) - opened) % width == 0)
-    start, end = at[first], at[np.append(first[1:], len(at)) - 1] + width
-    return ((lowest[first] >> np.uint64(16)).astype(np.int64),
-            (_stretch_hashes(texts.data, start, end, width) >> np.uint64(17)).astype(np.int64) << 16, text[first], start, end)
+    opens, closes = texts.starts[held], texts.ends[held] - width + 1  # where strings of each text start
+    edges = np.zeros(len(lowest) + 1, bool)
+    edges[1:-1] = lowest[1:] != lowest[:-1]
+    edges[opens] = edges[closes] = True
+    edges = np.flatnonzero(edges)
+    owner = np.searchsorted(opens, edges, "right") - 1
+    run = np.flatnonzero((owner >= 0) & (edges < closes[owner]))
+    # Runs of more than ``width`` strings are cut.
+    parts = -(-(edges[run + 1] - edges[run]) // width)
+    first = np.repeat(run, parts)
+    start = edges[first] + width * (np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts))
+    end = np.minimum(start + width, edges[first + 1]) - 1 + width
+    return ((lowest[start] >> np.uint64(16)).astype(np.int64),
+            (_stretch_hashes(texts.data, start, end, width) >> np.uint64(17)).astype(np.int64) << 16, held[owner[first]],
+            start, end)
 
 
 def _stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
     """Hashes of stretches of at most 2 * width bytes, which their first and last ``width`` bytes determine."""
-    known = rolling_hashes(data, width)
-    return mix(known[start] + mix(known[end - width], 3) + (end - start).astype(np.uint64), 5)
+    sums = running_sums(data)
+    return mix(hashes_at(sums, start, width) + mix(hashes_at(sums, end - width, width), 3) + (end - start).astype(np.uint64), 5)
 
 
 def _list_anchors(width: int, total: int):

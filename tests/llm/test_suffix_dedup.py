@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallo.llm import suffix_dedup
-from tallo.llm.suffix_dedup import common_prefixes, remove_repeated_passages, suffix_array
+from tallo.llm.suffix_dedup import anchored_runs, common_prefixes, remove_repeated_passages, suffix_array
+from tallo.llm.textarrays import Texts, hashes_at, rolling_hashes, running_sums
 
 SCHEMA = "doc_id long, text string, kept string, n_bytes int"
 
@@ -76,3 +78,16 @@ def test_suffix_array_and_common_prefixes():
         for k in range(1, size):
             a, b = text[order[k - 1]:], text[order[k]:]
             assert shared[k] == next((i for i in range(30) if a[i:i + 1] != b[i:i + 1] or not a[i:i + 1]), 30)
+
+
+def test_stretches_cover_every_string_once():
+    """Also in texts that are too short, and where one anchor serves more strings than a stretch may hold."""
+    rng = random.Random(3)
+    rows = ["".join(rng.choices("abc ", k=k)) for k in (0, 49, 50, 51, 700, 3)] + ["x" * 400]
+    texts = Texts.of(pa.array(rows))
+    _, stretch, text, start, end = anchored_runs(texts)
+    covered = sorted((t, at - texts.starts[t]) for t, a, b in zip(text, start, end) for at in range(a, b - 49))
+    assert covered == [(t, at) for t, row in enumerate(rows) for at in range(len(row) - 49)]
+    assert (end - start < 100).all()
+    sums, places = running_sums(texts.data), np.array([0, 7, 300])
+    assert (hashes_at(sums, places, 50) == rolling_hashes(texts.data, 50)[places]).all()
