@@ -63,3 +63,19 @@ def test_missing_parents_leave_the_child_rows_where_they_are(spark):
     found = quality.missing_parents(child, "id", [("parent", parent, "key")])
     assert "hashpartitioning" not in _plan(found)
     assert sorted(map(tuple, found.collect())) == [(2, "parent", 6), (2, "parent", 6), (4, "parent", 7)]
+
+
+def test_joining_related_tables_moves_the_order_lines_twice(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = _plan(relations.join_related_job(spark, SMALL)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    at = next(k for k, line in enumerate(plan) if "FileScan" in line and "detalle_pedido" in line)
+    depth, moves = depths[at], 0
+    for k in range(at, -1, -1):
+        if depths[k] < depth:
+            depth, moves = depths[k], moves + ("Exchange" in plan[k])
+    assert moves == 2
